@@ -72,7 +72,7 @@ def ranked_top_queries(t, k: int = TOP_K, by_member: bool = False, include=None,
     return digests.top_k(groups, k, by="sort_count" if by_member else "count_star")
 
 
-def _top(t, by_member=False, include=None, exclude=None, k=TOP_K) -> DataFrame:
+def published_top(t, by_member=False, include=None, exclude=None, k=TOP_K) -> DataFrame:
     ranked = ranked_top_queries(t, k, by_member, include, exclude)
     cols = digests.TOP_COLUMNS + (["sort_count"] if by_member else [])
     return digests.publishable(ranked).select(*cols)
@@ -81,23 +81,23 @@ def _top(t, by_member=False, include=None, exclude=None, k=TOP_K) -> DataFrame:
 def digest_top_queries(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """Per completed digest cycle, the k most executed shape groups after the
     instance's own include and exclude settings, labelled by replication hostgroup."""
-    return _top(load_tables(spark, root), k=k)
+    return published_top(load_tables(spark, root), k=k)
 
 
 def digest_top_queries_by_member(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     """As ``digest_top_queries``, ranked by one member row's count (see ``rollup``)."""
-    return _top(load_tables(spark, root), by_member=True, k=k)
+    return published_top(load_tables(spark, root), by_member=True, k=k)
 
 
 def top_digests(spark: SparkSession, root: str, include=tuple(FLEET_INCLUDE), exclude=tuple(FLEET_EXCLUDE), k=TOP_K):
     """The top k with one fixed pattern setting for every instance."""
-    return _top(load_tables(spark, root), include=include, exclude=exclude, k=k)
+    return published_top(load_tables(spark, root), include=include, exclude=exclude, k=k)
 
 
 def top_digests_by_member(
     spark: SparkSession, root: str, include=tuple(FLEET_INCLUDE), exclude=tuple(FLEET_EXCLUDE), k=TOP_K
 ):
-    return _top(load_tables(spark, root), by_member=True, include=include, exclude=exclude, k=k)
+    return published_top(load_tables(spark, root), by_member=True, include=include, exclude=exclude, k=k)
 
 
 def set_aside_top_queries(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
@@ -109,7 +109,7 @@ def current_top_digests(spark: SparkSession, root: str) -> DataFrame:
     """The top ten each exporter publishes now: its latest completed digest cycle only."""
     t = load_tables(spark, root)
     latest = cycles.latest_cycle(cycles.digest_cycles(t.scrape_log))
-    return _top(t).join(latest, SCOPE, "left_semi")
+    return published_top(t).join(latest, SCOPE, "left_semi")
 
 
 def fleet_top_digests(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:

@@ -121,6 +121,16 @@ SAMPLES = StructType(
     ]
 )
 
+CURRENT = StructType(
+    [
+        StructField("instance", StringType()),
+        StructField("metric", StringType()),
+        *[StructField(name, StringType()) for name in LABELS],
+        StructField("value", DoubleType()),
+        StructField("last_scrape_id", LongType()),
+    ]
+)
+
 PATTERN_CONFIG = StructType(
     [
         StructField("instance", StringType()),
