@@ -42,6 +42,13 @@ def pool_stats_report(spark: SparkSession, root: str) -> DataFrame:
     return pool_report(load_tables(spark, root))
 
 
+def quarantined_report_rows(t) -> DataFrame:
+    """Gated pool rows the report sets aside, with the first NULL column in decode order."""
+    rows = cycles.gated_pool_rows(t.conn_pool, t.scrape_log)
+    bad = rows.withColumn("bad_column", cycles.first_null_column(DECODE_ORDER))
+    return bad.filter(F.col("bad_column").isNotNull())
+
+
 def quarantine_pool_rows(spark: SparkSession, root: str) -> DataFrame:
     """Distinct pool rows with a NULL field, naming the first one in decode order."""
     rows = cycles.distinct_pool_rows(read_table(spark, root, "conn_pool"))

@@ -56,10 +56,23 @@ def read_snapshots(spark: SparkSession, path: str, schema: StructType, fmt: str
     return raw if fmt == "parquet" else _typed(raw, schema)
 
 
+def _one_entry_glob(path: str) -> str:
+    """``dir/{name}``: a glob matching exactly ``path``.
+
+    The file stream source needs a folder as its base; as a glob, ``path`` may be
+    one file as well as a folder of files.
+    """
+    if any(ch in path for ch in "*?[{"):
+        return path
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/{{{name}}}" if head else f"{{{name}}}"
+
+
 def read_snapshot_stream(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options
 ) -> DataFrame:
     """Streaming read of the files under ``path``; new files are picked up as they land."""
+    path = _one_entry_glob(path)
     reader = spark.readStream
     for key, value in options.items():
         reader = reader.option(key, value)
