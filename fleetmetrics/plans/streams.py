@@ -7,9 +7,12 @@ keeps them running. Outputs and checkpoints go to a new folder under the
 session's checkpoint folder.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmetrics import schemas
+from fleetmetrics.operators import exposition, metrics
 from fleetmetrics.operators.metrics import PREFIX
 from fleetmetrics.plans import digests, pool
 from fleetmetrics.schemas import SERIES
@@ -17,6 +20,8 @@ from fleetmetrics.sources.tables import load_tables
 from fleetmetrics.sources.workdir import run_folder
 from fleetmetrics.streaming import jobs
 
+log = logging.getLogger(__name__)
+
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -69,3 +74,21 @@ def stream_instance_health(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "stream-instance-health")
     _run(jobs.run_instance_health(spark, root, f"{base}/health", f"{base}/checkpoint", once=True))
     return jobs.read_changes(spark, f"{base}/health", jobs.HEALTH, ["instance"])
+
+
+def fleet_exporter_run(spark: SparkSession, root: str, prefix: str = PREFIX, out: str | None = None) -> DataFrame:
+    """Run the exporter fleet over the whole history; the export lines of the final series.
+
+    Invalid pattern settings are reported at start (written beside the outputs and
+    logged as a warning). Given an ``out`` used before, the run resumes from its
+    checkpoints.
+    """
+    base = out or run_folder(spark, "exporter")
+    invalid, running = jobs.run_exporter(spark, root, base, once=True, prefix=prefix)
+    bad = invalid.count()
+    if bad:
+        log.warning("%d exporters have invalid pattern settings; see %s/invalid_settings", bad, base)
+    for query in running:
+        _run(query)
+    current = jobs.current_series(spark, f"{base}/current")
+    return exposition.exposition_lines(current, metrics.metric_catalog(spark, prefix), prefix)

@@ -11,12 +11,20 @@ def write_table(df: DataFrame, path: str, partition_by=("instance",), mode: str
     writer.save(path)
 
 
-def write_ordered_text(df: DataFrame, path: str, order, text_col: str = "line", partition_col: str = "instance") -> None:
+def write_ordered_text(
+    df: DataFrame, path: str, order, text_col: str = "line", partition_col: str = "instance", only_present=False
+) -> None:
     """Write one text file set per ``partition_col`` with lines in ``order``.
 
+    With ``only_present``, only the folders of values present in ``df`` are
+    replaced and the others kept (dynamic partition overwrite).
+
     The rows are range-partitioned on the full sort key, so one large instance is
     spread over several tasks; within an instance folder, part files in name order
     hold the lines in order.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select(partition_col, text_col).write.mode("overwrite").partitionBy(partition_col).text(path)
+    writer = ordered.select(partition_col, text_col).write.mode("overwrite").partitionBy(partition_col)
+    if only_present:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.text(path)

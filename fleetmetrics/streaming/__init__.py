@@ -8,6 +8,7 @@ checkpoint folder, so a stopped job resumes without losing cycles.
 
 from fleetmetrics.streaming.jobs import (
     run_digest_top,
+    run_exporter,
     run_health_samples,
     run_instance_health,
     run_latest_gauges,
@@ -17,6 +18,7 @@ from fleetmetrics.streaming.jobs import (
 
 __all__ = [
     "run_digest_top",
+    "run_exporter",
     "run_health_samples",
     "run_instance_health",
     "run_latest_gauges",

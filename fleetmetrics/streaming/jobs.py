@@ -33,12 +33,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetmetrics import schemas
-from fleetmetrics.operators import metrics
+from fleetmetrics.operators import exposition, metrics
 from fleetmetrics.operators.metrics import PREFIX
-from fleetmetrics.plans import digests, health, pool
+from fleetmetrics.plans import config, digests, health, pool
 from fleetmetrics.plans.metrics import history_samples
 from fleetmetrics.schemas import SCOPE
+from fleetmetrics.schemas import SERIES
 from fleetmetrics.sources.files import read_snapshot_stream
+from fleetmetrics.sources.sinks import write_ordered_text
 from fleetmetrics.sources.tables import load_tables, table_path
 
 # The exporter's cycle: a trigger every 9 seconds of processing time when live.
@@ -167,19 +169,47 @@ def run_samples(
     return _start(outcomes.writeStream.foreachBatch(handle), checkpoint, once)
 
 
+def current_series(spark: SparkSession, out: str) -> DataFrame:
+    """The current-series table kept by ``run_latest_gauges`` under ``out``."""
+    return read_changes(spark, out, schemas.CURRENT, SERIES)
+
+
+def _export_writer(out: str, export: str, prefix: str):
+    """Write the changed series, then rewrite the text export of the instances they touch."""
+    write_changes = _changes_writer(out)
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        write_changes(changed, batch_id)
+        spark = changed.sparkSession
+        touched = spark.read.parquet(_batch_folder(out, batch_id)).select("instance").distinct()
+        current = current_series(spark, out).join(touched, "instance", "left_semi")
+        lines = exposition.exposition_lines(current, metrics.metric_catalog(spark, prefix), prefix)
+        write_ordered_text(lines, export, exposition.LINE_ORDER, only_present=True)
+
+    return handle
+
+
 def run_latest_gauges(
-    spark: SparkSession, samples_dir: str, out: str, checkpoint: str, once: bool = False
+    spark: SparkSession,
+    samples_dir: str,
+    out: str,
+    checkpoint: str,
+    once: bool = False,
+    export: str | None = None,
+    prefix: str = PREFIX,
 ) -> StreamingQuery:
     """Keep every series' latest sample, fed by the sample table ``run_samples`` appends.
 
     The state is one row per series: the value of the greatest ``(scrape_id,
     row_seq)`` seen, so a late, older cycle never overwrites a newer one and a
-    replayed sample changes nothing.
+    replayed sample changes nothing. With ``export``, the text export of every
+    instance with a changed series is rewritten after each trigger.
     """
     schema = StructType([*schemas.SAMPLES.fields, BATCH_ID])
     samples = spark.readStream.schema(schema).parquet(samples_dir)
     state = metrics.latest_gauges(samples)
-    writer = state.writeStream.outputMode("update").foreachBatch(_changes_writer(out))
+    handle = _changes_writer(out) if export is None else _export_writer(out, export, prefix)
+    writer = state.writeStream.outputMode("update").foreachBatch(handle)
     return _start(writer, checkpoint, once)
 
 
@@ -248,3 +278,28 @@ def run_instance_health(
     state = health.health_summary(outcomes)
     writer = state.writeStream.outputMode("update").foreachBatch(_changes_writer(out))
     return _start(writer, checkpoint, once)
+
+
+def run_exporter(spark: SparkSession, root: str, out: str, once: bool = False, prefix: str = PREFIX):
+    """The exporter fleet: check settings, then samples, current series and text export.
+
+    Settings that do not parse are written to ``<out>/invalid_settings`` and
+    returned; those instances publish pool and up series but no digest series.
+    The sample stream and the current-series stream then run together (one after
+    the other with ``once``); after each trigger of the second, the export under
+    ``<out>/exposition`` is rewritten for the instances whose series changed. All
+    progress is kept under ``<out>/checkpoints``, so a restart with the same
+    ``out`` resumes where the last run stopped.
+
+    Returns ``(invalid settings, [streaming queries])``.
+    """
+    invalid = config.invalid_settings(spark, root)
+    invalid.write.mode("overwrite").parquet(f"{out}/invalid_settings")
+    invalid = spark.read.parquet(f"{out}/invalid_settings")
+    samples = run_samples(spark, root, f"{out}/samples", f"{out}/checkpoints/samples", once, prefix)
+    if once:
+        samples.awaitTermination()
+    gauges = run_latest_gauges(
+        spark, f"{out}/samples", f"{out}/current", f"{out}/checkpoints/current", once, f"{out}/exposition", prefix
+    )
+    return invalid, [samples, gauges]
