@@ -37,8 +37,7 @@ from fleetmetrics.operators import exposition, metrics
 from fleetmetrics.operators.metrics import PREFIX
 from fleetmetrics.plans import config, digests, health, pool
 from fleetmetrics.plans.metrics import history_samples
-from fleetmetrics.schemas import SCOPE
-from fleetmetrics.schemas import SERIES
+from fleetmetrics.schemas import SCOPE, SERIES
 from fleetmetrics.sources.files import read_snapshot_stream
 from fleetmetrics.sources.sinks import write_ordered_text
 from fleetmetrics.sources.tables import load_tables, table_path
