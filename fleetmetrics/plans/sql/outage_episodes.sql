@@ -11,7 +11,7 @@ o AS (
     FROM c
 )
 SELECT instance, MIN(scrape_id) AS first_scrape_id, MAX(scrape_id) AS last_scrape_id,
-    COUNT(*) AS cycles, arg_max(next_id, scrape_id) AS recovered_scrape_id
+    COUNT(*) AS cycles, arg_max_null(next_id, scrape_id) AS recovered_scrape_id
 FROM o
 WHERE NOT ok
 GROUP BY instance, run
