@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.patterns import fold_ascii, like_pattern
 from fleetmetrics.operators import cycles, digests, hostgroups
-from fleetmetrics.plans.config import parse_config
+from fleetmetrics.plans.config import invalid_settings, parse_config
 from fleetmetrics.schemas import DIGEST_ENTRY, SCOPE
+from fleetmetrics.sources.sinks import write_table
 from fleetmetrics.sources.tables import load_tables, read_table
+from fleetmetrics.sources.workdir import run_folder
 
 # The fixed fleet-wide setting of the pattern jobs: shapes that read or update,
 # leaving out locking reads.
@@ -78,10 +80,26 @@ def published_top(t, by_member=False, include=None, exclude=None, k=TOP_K) -> Da
     return digests.publishable(ranked).select(*cols)
 
 
-def digest_top_queries(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+def digest_top_queries(spark: SparkSession, root: str, k: int = TOP_K, out: str | None = None) -> DataFrame:
     """Per completed digest cycle, the k most executed shape groups after the
-    instance's own include and exclude settings, labelled by replication hostgroup."""
-    return published_top(load_tables(spark, root), k=k)
+    instance's own include and exclude settings, labelled by replication hostgroup.
+
+    Writes, under ``out`` (or a new folder under the checkpoint folder), the
+    top-queries table (``top``), the ranked groups set aside because a value is
+    NULL (``set_aside``) and the exporters whose settings do not parse
+    (``invalid_settings``); returns the written top-queries table.
+    """
+    t = load_tables(spark, root)
+    out = out or run_folder(spark, "top-queries")
+    ranked = ranked_top_queries(t, k).persist()
+    top = digests.publishable(ranked).select(*digests.TOP_COLUMNS)
+    try:
+        write_table(top, f"{out}/top")
+        write_table(digests.set_aside(ranked).select(*digests.TOP_COLUMNS), f"{out}/set_aside")
+    finally:
+        ranked.unpersist()
+    invalid_settings(spark, root).write.mode("overwrite").parquet(f"{out}/invalid_settings")
+    return spark.read.schema(top.schema).parquet(f"{out}/top").select(*digests.TOP_COLUMNS)
 
 
 def digest_top_queries_by_member(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
