@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.operators import cycles, hostgroups
 from fleetmetrics.operators.graph import connected_components
+from fleetmetrics.sources.workdir import checkpoint_root
 from fleetmetrics.sources.tables import load_tables, read_table
 
 
@@ -94,6 +95,7 @@ def backend_clusters(spark: SparkSession, root: str) -> DataFrame:
     be_nodes = pool_rows.select(
         F.col("instance").alias("group"), backend.alias("node"), F.lit(_NO_HOSTGROUP).cast("bigint").alias("label")
     ).distinct()
+    checkpoint_root(spark)
     comp = connected_components(hg_nodes.unionByName(be_nodes), edges)
     is_hg = F.col("node").startswith("h")
     sizes = comp.groupBy("group", "label").agg(
