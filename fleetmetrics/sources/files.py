@@ -32,7 +32,7 @@ def _typed(raw: DataFrame, schema: StructType) -> DataFrame:
     return raw.select(*cols)
 
 
-def _reader(reader, schema: StructType, fmt: str):
+def _reader(reader, schema: StructType, fmt: str, null_value: str = ""):
     if fmt == "parquet":
         return reader.schema(schema).format("parquet")
     if fmt == "json":
@@ -45,14 +45,24 @@ def _reader(reader, schema: StructType, fmt: str):
             .option("inferSchema", "false")
             .option("multiLine", "true")
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", null_value)
             .option("mode", "PERMISSIVE")
         )
     raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
 
 
-def read_snapshots(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Batch read of ``path`` in ``fmt`` with the declared ``schema``."""
-    raw = _reader(spark.read, schema, fmt).load(path)
+def read_snapshots(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", null_value: str = ""
+) -> DataFrame:
+    """Batch read of ``path`` in ``fmt`` with the declared ``schema``.
+
+    In CSV, ``null_value`` is the field text that stands for NULL. With the default
+    empty text, an empty field, quoted or not, is NULL; producers that write empty
+    strings should mark NULL with another text (such as ``\\N``).
+    """
+    raw = _reader(spark.read, schema, fmt, null_value).load(path)
     return raw if fmt == "parquet" else _typed(raw, schema)
 
 
@@ -80,6 +90,7 @@ def read_snapshot_stream(
         # A stream needs its schema up front: read the declared columns as text by header name.
         reader = reader.schema(_as_text(schema)).option("enforceSchema", "false")
         reader = reader.format("csv").option("header", "true").option("multiLine", "true").option("escape", '"')
+        reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         return _typed(reader.load(path), schema)
     raw = _reader(reader, schema, fmt).load(path)
     return raw if fmt == "parquet" else _typed(raw, schema)
