@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from fleetmetrics.plans import health, metrics
+from fleetmetrics.plans import digests, health, metrics, pool
 from fleetmetrics.plans import streams as stream_jobs
 from fleetmetrics.schemas import CURRENT, SAMPLES, SERIES, TABLES
 from fleetmetrics.streaming import jobs
@@ -88,3 +88,26 @@ def test_exporter_run_export_matches_batch_export(spark, data_dir):
     got = stream_jobs.fleet_exporter_run(spark, root)
     want = metrics.exposition_export(spark, root)
     assert rows_of(got, want.columns) == rows_of(want, want.columns)
+
+
+def test_pool_report_and_top_queries_per_arriving_cycle(spark, split_history, tmp_path):
+    root, deliver = split_history
+    out = str(tmp_path)
+
+    def start():
+        q = jobs.run_pool_report(spark, root, f"{out}/report", f"{out}/ck-report", f"{out}/quarantine", once=True)
+        q.awaitTermination()
+        return jobs.run_digest_top(spark, root, f"{out}/top", f"{out}/ck-top", once=True)
+
+    _two_deliveries(start, deliver)
+
+    batch_report = pool.pool_stats_report(spark, root)
+    report = jobs.read_appended(spark, f"{out}/report", batch_report.schema)
+    assert rows_of(report, batch_report.columns) == rows_of(batch_report, batch_report.columns)
+
+    batch_top = digests.digest_top_queries(spark, root)
+    top = jobs.read_appended(spark, f"{out}/top", batch_top.schema)
+    assert rows_of(top, batch_top.columns) == rows_of(batch_top, batch_top.columns)
+
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert quarantined.filter(F.col("bad_column").isNull()).count() == 0
