@@ -18,7 +18,8 @@ replayed after a failure replaces its own earlier output instead of adding to it
 Outputs that keep one row per series or per instance are streaming aggregates:
 their state lives in the checkpoint, and each micro-batch writes the rows it
 changed to ``<out>/batch_id=<n>``; the current table is, per key, the row of the
-greatest batch (see ``read_changes``).
+greatest batch (see ``read_changes``). Every ``COMPACT_EVERY`` batches the whole
+current table is written to ``<out>-compacted/upto=<n>``, and readers start there.
 
 Cycles are deduplicated with streaming ``dropDuplicates`` on the cycle key. Its
 state holds one small key per cycle (a proxy adds about ten thousand a day), not
@@ -28,6 +29,7 @@ per snapshot row; on a large fleet run it on the RocksDB state store.
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -45,6 +47,9 @@ from fleetmetrics.sources.tables import load_tables, table_path
 # The exporter's cycle: a trigger every 9 seconds of processing time when live.
 TRIGGER_SECONDS = 9
 
+# Changelogs are compacted every this many micro-batches (about 15 minutes live).
+COMPACT_EVERY = 100
+
 BATCH_ID = StructField("batch_id", LongType())
 
 HEALTH = StructType(
@@ -125,11 +130,17 @@ def _per_cycle_writer(root: str, out: str, build, side=None):
     return handle
 
 
-def _changes_writer(out: str):
-    """A ``foreachBatch`` handler writing the keys a stateful aggregate changed."""
+def _changes_writer(out: str, schema: StructType, key: list[str], compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` handler writing the keys a stateful aggregate changed.
+
+    Every ``compact_every`` batches the current table is also written whole as a
+    compacted copy, so readers skip the older change folders.
+    """
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_changes(changed.sparkSession, out, schema, key, batch_id)
 
     return handle
 
@@ -140,15 +151,59 @@ def read_appended(spark: SparkSession, out: str, schema: StructType) -> DataFram
     return spark.read.schema(full).parquet(out).select(*schema.fieldNames())
 
 
-def read_changes(spark: SparkSession, out: str, schema: StructType, key: list[str]) -> DataFrame:
-    """The current table of a changelog: per ``key``, the row of the greatest batch."""
+def _compacted_folder(out: str) -> str:
+    return f"{out.rstrip('/')}-compacted"
+
+
+def _latest_compaction(spark: SparkSession, out: str, schema: StructType, before: int | None = None):
+    """``(upto, rows)`` of the newest compacted copy of ``out`` (older than ``before``), or None."""
+    full = StructType([*schema.fields, StructField("upto", LongType())])
+    try:
+        copies = spark.read.schema(full).parquet(_compacted_folder(out))
+        if before is not None:
+            copies = copies.filter(F.col("upto") < F.lit(before))
+        upto = copies.agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+    if upto is None:
+        return None
+    return upto, copies.filter(F.col("upto") == F.lit(upto)).drop("upto")
+
+
+def read_changes(
+    spark: SparkSession, out: str, schema: StructType, key: list[str], upto: int | None = None
+) -> DataFrame:
+    """The current table of a changelog: per ``key``, the row of the greatest batch.
+
+    Starts from the newest compacted copy, when there is one, and reads only the
+    change folders written after it (partition pruning on ``batch_id``). With
+    ``upto``, the table as of that batch.
+    """
     full = StructType([*schema.fields, BATCH_ID])
     values = [c for c in schema.fieldNames() if c not in key]
     changes = spark.read.schema(full).parquet(out)
+    if upto is not None:
+        changes = changes.filter(F.col("batch_id") <= F.lit(upto))
+    compacted = _latest_compaction(spark, out, schema, before=upto)
+    if compacted is not None:
+        done, rows = compacted
+        changes = changes.filter(F.col("batch_id") > F.lit(done)).unionByName(
+            rows.withColumn("batch_id", F.lit(done).cast("bigint"))
+        )
     latest = F.max_by(F.struct(*values), "batch_id").alias("_row")
     return changes.groupBy(*key).agg(latest).select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_changes(spark: SparkSession, out: str, schema: StructType, key: list[str], upto: int) -> None:
+    """Write the current table as of batch ``upto`` as a compacted copy of ``out``.
+
+    It is built from the previous copy and the changes since; a copy for the same
+    batch, left by a replayed micro-batch, is replaced.
+    """
+    current = read_changes(spark, out, schema, key, upto=upto)
+    current.write.mode("overwrite").parquet(f"{_compacted_folder(out)}/upto={upto}")
+
+
 def _outcomes(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
     return outcome_stream(spark, table_path(root, "scrape_log"), max_files_per_trigger=max_files_per_trigger)
 
@@ -173,9 +228,9 @@ def current_series(spark: SparkSession, out: str) -> DataFrame:
     return read_changes(spark, out, schemas.CURRENT, SERIES)
 
 
-def _export_writer(out: str, export: str, prefix: str):
+def _export_writer(out: str, export: str, prefix: str, compact_every: int = COMPACT_EVERY):
     """Write the changed series, then rewrite the text export of the instances they touch."""
-    write_changes = _changes_writer(out)
+    write_changes = _changes_writer(out, schemas.CURRENT, SERIES, compact_every)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed, batch_id)
@@ -196,6 +251,7 @@ def run_latest_gauges(
     once: bool = False,
     export: str | None = None,
     prefix: str = PREFIX,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep every series' latest sample, fed by the sample table ``run_samples`` appends.
 
@@ -207,7 +263,10 @@ def run_latest_gauges(
     schema = StructType([*schemas.SAMPLES.fields, BATCH_ID])
     samples = spark.readStream.schema(schema).parquet(samples_dir)
     state = metrics.latest_gauges(samples)
-    handle = _changes_writer(out) if export is None else _export_writer(out, export, prefix)
+    if export is None:
+        handle = _changes_writer(out, schemas.CURRENT, SERIES, compact_every)
+    else:
+        handle = _export_writer(out, export, prefix, compact_every)
     writer = state.writeStream.outputMode("update").foreachBatch(handle)
     return _start(writer, checkpoint, once)
 
@@ -271,11 +330,13 @@ def run_instance_health(
     checkpoint: str,
     once: bool = False,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep the per-instance health summary current as outcome rows arrive in any order."""
     outcomes = _outcomes(spark, root, max_files_per_trigger).dropDuplicates(SCOPE)
     state = health.health_summary(outcomes)
-    writer = state.writeStream.outputMode("update").foreachBatch(_changes_writer(out))
+    handle = _changes_writer(out, HEALTH, ["instance"], compact_every)
+    writer = state.writeStream.outputMode("update").foreachBatch(handle)
     return _start(writer, checkpoint, once)
 
 

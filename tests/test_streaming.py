@@ -74,13 +74,21 @@ def test_samples_and_latest_gauges_survive_restart_and_late_cycles(spark, split_
     assert rows_of(current, expected.columns) == rows_of(expected, expected.columns)
 
 
-def test_instance_health_counts_each_cycle_once(spark, split_history, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_instance_health_counts_each_cycle_once(spark, split_history, tmp_path, compact_every):
     root, deliver = split_history
     out = str(tmp_path)
-    _two_deliveries(lambda: jobs.run_instance_health(spark, root, f"{out}/h", f"{out}/ck", once=True), deliver)
+
+    def start():
+        return jobs.run_instance_health(
+            spark, root, f"{out}/h", f"{out}/ck", once=True, max_files_per_trigger=1, compact_every=compact_every
+        )
+
+    _two_deliveries(start, deliver)
     got = jobs.read_changes(spark, f"{out}/h", jobs.HEALTH, ["instance"])
     want = health.instance_health_summary(spark, root)
     assert rows_of(got, want.columns) == rows_of(want, want.columns)
+    assert os.path.isdir(f"{out}/h-compacted") == bool(compact_every)
 
 
 def test_exporter_run_export_matches_batch_export(spark, data_dir):
