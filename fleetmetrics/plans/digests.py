@@ -7,7 +7,7 @@ from fleetmetrics.functions.patterns import fold_ascii, like_pattern
 from fleetmetrics.operators import cycles, digests, hostgroups
 from fleetmetrics.plans.config import invalid_settings, parse_config
 from fleetmetrics.schemas import DIGEST_ENTRY, SCOPE
-from fleetmetrics.sources.sinks import write_table
+from fleetmetrics.sources.sinks import write_table, written
 from fleetmetrics.sources.tables import load_tables, read_table
 from fleetmetrics.sources.workdir import run_folder
 
@@ -222,10 +222,25 @@ def digest_latest_values(rows: DataFrame) -> DataFrame:
     return latest.select(*DIGEST_ENTRY, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def digest_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The latest completed values of every digest entry, as the merged table holds them."""
+def merge_digest_cycles(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Merge gated digest rows of some cycles into a latest-values table by entry key.
+
+    Order-free and idempotent: per entry the row with the greatest scrape_id wins,
+    so merging cycles in any order, or twice, gives the same table, and entries
+    missing from ``rows`` keep their last values.
+    """
+    return digest_latest_values(table.unionByName(rows.select(*table.columns)))
+
+
+def digest_latest_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The latest completed values of every digest entry, as the merged table holds them.
+
+    The table is the merge of every completed cycle; it is written to ``out`` (or a
+    new folder under the checkpoint folder) and the written table is returned.
+    """
     t = load_tables(spark, root)
-    return digest_latest_values(cycles.gated_digest_rows(t.query_digests, t.scrape_log))
+    latest = digest_latest_values(cycles.gated_digest_rows(t.query_digests, t.scrape_log))
+    return written(latest, out or run_folder(spark, "digest-latest"))
 
 
 def pattern_match_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -255,11 +270,15 @@ def pattern_match_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def quarantine_digest_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct digest rows with a NULL field, naming the first one in table order."""
+def quarantine_digest_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct digest rows with a NULL field, naming the first one in table order.
+
+    Written as the quarantine table (to ``out`` or a new folder under the
+    checkpoint folder); the written table is returned.
+    """
     rows = cycles.distinct_digest_rows(read_table(spark, root, "query_digests"))
-    bad = cycles.first_null_column(rows.columns)
-    return rows.withColumn("bad_column", bad).filter(F.col("bad_column").isNotNull())
+    bad = rows.withColumn("bad_column", cycles.first_null_column(rows.columns))
+    return written(bad.filter(F.col("bad_column").isNotNull()), out or run_folder(spark, "digest-quarantine"))
 
 
 def validated_digest_rows(spark: SparkSession, root: str) -> DataFrame:

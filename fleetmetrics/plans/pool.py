@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.operators import cycles, hostgroups
 from fleetmetrics.schemas import POOL_COUNTERS, POOL_ENTRY, SCOPE
+from fleetmetrics.sources.sinks import write_table, written
 from fleetmetrics.sources.tables import load_tables, read_table
+from fleetmetrics.sources.workdir import run_folder
 
 REPORT_COLUMNS = ["instance", "scrape_id", "row_seq", "hostgroup", "srv_host", "srv_port", "status", *POOL_COUNTERS]
 DECODE_ORDER = ["hostgroup", "srv_host", "srv_port", "status", *POOL_COUNTERS]
@@ -37,9 +39,17 @@ def pool_report(t) -> DataFrame:
     return report(cycles.gated_pool_rows(t.conn_pool, t.scrape_log), t.repl_hostgroups)
 
 
-def pool_stats_report(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled pool report of every completed pool stage, undecodable rows set aside."""
-    return pool_report(load_tables(spark, root))
+def pool_stats_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Labelled pool report of every completed pool stage, undecodable rows set aside.
+
+    Writes the report (``report``) and the gated rows it leaves out for a NULL
+    counter, with the first such column (``quarantine``), under ``out`` or a new
+    folder under the checkpoint folder; returns the written report.
+    """
+    t = load_tables(spark, root)
+    out = out or run_folder(spark, "pool-report")
+    write_table(quarantined_report_rows(t), f"{out}/quarantine")
+    return written(pool_report(t), f"{out}/report")
 
 
 def quarantined_report_rows(t) -> DataFrame:
@@ -49,12 +59,17 @@ def quarantined_report_rows(t) -> DataFrame:
     return bad.filter(F.col("bad_column").isNotNull())
 
 
-def quarantine_pool_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct pool rows with a NULL field, naming the first one in decode order."""
+def quarantine_pool_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct pool rows with a NULL field, naming the first one in decode order.
+
+    Written as the quarantine table (to ``out`` or a new folder under the
+    checkpoint folder); the written table is returned.
+    """
     rows = cycles.distinct_pool_rows(read_table(spark, root, "conn_pool"))
-    return rows.withColumn("bad_column", cycles.first_null_column(DECODE_ORDER)).filter(
+    bad = rows.withColumn("bad_column", cycles.first_null_column(DECODE_ORDER)).filter(
         F.col("bad_column").isNotNull()
     )
+    return written(bad, out or run_folder(spark, "pool-quarantine"))
 
 
 def validated_pool_rows(spark: SparkSession, root: str) -> DataFrame:

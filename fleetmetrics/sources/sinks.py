@@ -11,6 +11,12 @@ def write_table(df: DataFrame, path: str, partition_by=("instance",), mode: str
     writer.save(path)
 
 
+def written(df: DataFrame, path: str, partition_by=("instance",)) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and return the written table, read back with ``df``'s schema."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_ordered_text(
     df: DataFrame, path: str, order, text_col: str = "line", partition_col: str = "instance", only_present=False
 ) -> None:
