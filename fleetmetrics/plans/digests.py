@@ -1,5 +1,7 @@
 """Jobs over the query-digest snapshots: filters, rollups, top queries and activity."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,10 +126,15 @@ def set_aside_top_queries(spark: SparkSession, root: str, k: int = TOP_K) -> Dat
 
 
 def current_top_digests(spark: SparkSession, root: str) -> DataFrame:
-    """The top ten each exporter publishes now: its latest completed digest cycle only."""
+    """The top ten each exporter publishes now: its latest completed digest cycle only.
+
+    A cycle's ranking depends only on its own rows, so the outcome log is cut to
+    each instance's latest completed cycle first and only those snapshots are read
+    past the gate and ranked.
+    """
     t = load_tables(spark, root)
     latest = cycles.latest_cycle(cycles.digest_cycles(t.scrape_log))
-    return published_top(t).join(latest, SCOPE, "left_semi")
+    return published_top(replace(t, scrape_log=t.scrape_log.join(latest, SCOPE, "left_semi")))
 
 
 def fleet_top_digests(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:

@@ -29,7 +29,12 @@ def health_samples(spark: SparkSession, root: str, prefix: str = PREFIX) -> Data
 
 
 def history_samples(t, prefix: str = PREFIX) -> DataFrame:
-    """Every sample of every completed stage, from bound tables ``t``."""
+    """Every sample of every completed stage, from bound tables ``t``.
+
+    Each sample occurs once: pool samples are made distinct (a row matched twice
+    under one label repeats them), top-query samples are one per cycle, rank and
+    family, and up samples one per cycle, so the union needs no further shuffle.
+    """
     return metrics.union_samples(
         metrics.pool_samples(pool.pool_report(t), prefix),
         metrics.digest_samples(digests.published_top(t), prefix),
@@ -48,7 +53,7 @@ def samples_history(spark: SparkSession, root: str, prefix: str = PREFIX, out: s
     Written as the samples table partitioned by instance (to ``out``, or a new
     folder under the checkpoint folder); the written table is returned.
     """
-    samples = history_samples(load_tables(spark, root), prefix).distinct()
+    samples = history_samples(load_tables(spark, root), prefix)
     return _written(spark, samples, out or run_folder(spark, "samples"), SAMPLES)
 
 

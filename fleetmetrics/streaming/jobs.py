@@ -219,7 +219,7 @@ def run_samples(
 ) -> StreamingQuery:
     """Append the pool, digest and up samples of each cycle as its outcome row arrives."""
     outcomes = _outcomes(spark, root, max_files_per_trigger).dropDuplicates(SCOPE)
-    handle = _per_cycle_writer(root, out, lambda t: history_samples(t, prefix).distinct())
+    handle = _per_cycle_writer(root, out, lambda t: history_samples(t, prefix))
     return _start(outcomes.writeStream.foreachBatch(handle), checkpoint, once)
 
 
