@@ -117,7 +117,8 @@ def _scored(model, rows: DataFrame) -> DataFrame:
 def backend_shun_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each entry of the latest completed pool cycle is SHUNNED at its next one."""
     t = load_tables(spark, root)
-    features = entry_features(t).persist()
+    features = entry_features(t)
+    # LogisticRegression caches its training rows itself while it iterates.
     model = fit_shun_model(features)
     latest = cycles.latest_cycle(cycles.pool_cycles(t.scrape_log))
     current = features.join(latest, ["instance", "scrape_id"], "left_semi")
@@ -133,7 +134,6 @@ def backend_shun_prediction(spark: SparkSession, root: str) -> DataFrame:
 def shun_model_quality(spark: SparkSession, root: str, held_out_percent: int = 30) -> DataFrame:
     """Held-out AUC and accuracy of the model, next to the accuracy of predicting the current status."""
     examples = _held_out(entry_features(load_tables(spark, root)).filter(F.col("label").isNotNull()), held_out_percent)
-    examples = examples.persist()
     model = fit_shun_model(examples.filter(~F.col("_test")))
     scored = _scored(model, examples.filter(F.col("_test")))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
