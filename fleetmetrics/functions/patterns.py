@@ -75,32 +75,49 @@ def keep_by_patterns(text: Column, include: Column, exclude: Column) -> Column:
     return included & not_excluded
 
 
-def parse_setting(setting: Column) -> Column:
-    """Parse one raw setting into an array of patterns.
+def setting_elements(setting: Column) -> Column:
+    """A raw setting split at commas outside single quotes, each element trimmed of spaces.
 
-    NULL gives an empty array. The setting is split at commas outside single
-    quotes, each element is trimmed of spaces (U+0020 only) and loses one
-    enclosing pair of single quotes. The empty string, or an element that is empty
-    after trimming, makes the setting invalid: the result is then NULL.
+    A comma is outside quotes when an even number of single quotes precede it;
+    only spaces (U+0020) are trimmed. NULL stays NULL.
     """
     quotes = F.size(F.split(setting, "'", -1)) - 1
     parts = F.when(quotes % 2 == 0, F.split(setting, _SPLIT_WHEN_EVEN, -1)).otherwise(
         F.split(setting, _SPLIT_WHEN_ODD, -1)
     )
-    trimmed = F.transform(parts, lambda e: F.btrim(e, F.lit(" ")))
+    return F.transform(parts, lambda e: F.btrim(e, F.lit(" ")))
+
+
+def patterns_of(setting: Column, elements: Column) -> Column:
+    """The pattern list of a setting from its ``setting_elements``.
+
+    NULL gives an empty array. Each element loses one enclosing pair of single
+    quotes. The empty string, or an element that is empty after trimming, makes
+    the setting invalid: the result is then NULL.
+    """
 
     def unquote(e):
         enclosed = (F.length(e) >= 2) & e.startswith("'") & e.endswith("'")
         return F.when(enclosed, F.substring(e, F.lit(2), F.length(e) - 2)).otherwise(e)
 
-    invalid = (setting == "") | F.exists(trimmed, lambda e: F.length(e) == 0)
+    invalid = (setting == "") | F.exists(elements, lambda e: F.length(e) == 0)
     return (
         F.when(setting.isNull(), F.array().cast("array<string>"))
         .when(invalid, F.lit(None).cast("array<string>"))
-        .otherwise(F.transform(trimmed, unquote))
+        .otherwise(F.transform(elements, unquote))
     )
 
 
+def parse_setting(setting: Column) -> Column:
+    """Parse one raw setting into an array of patterns, in one expression.
+
+    The same as ``patterns_of(setting, setting_elements(setting))``; jobs over a
+    table compute the elements in their own projection first, so the split runs
+    once per setting.
+    """
+    return patterns_of(setting, setting_elements(setting))
+
+
 def split_setting(setting: str | None) -> list[str]:
     """Driver-side form of ``parse_setting`` for settings passed as arguments.
 

@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmetrics.functions.patterns import parse_setting
+from fleetmetrics.functions.patterns import patterns_of, setting_elements
 from fleetmetrics.sources.tables import read_table
 
 
 def parse_config(exporter_config: DataFrame) -> DataFrame:
-    """One row per exporter: parsed lists (NULL when invalid) and ``valid``."""
-    inc = parse_setting(F.col("include_query_pattern"))
-    exc = parse_setting(F.col("exclude_query_pattern"))
-    return exporter_config.select(
+    """One row per exporter: parsed lists (NULL when invalid) and ``valid``.
+
+    Three projections, so each setting is split once and each list built once.
+    """
+    inc, exc = F.col("include_query_pattern"), F.col("exclude_query_pattern")
+    elements = exporter_config.select(
+        "instance", inc, exc, setting_elements(inc).alias("_inc"), setting_elements(exc).alias("_exc")
+    )
+    parsed = elements.select(
         "instance",
-        inc.alias("include_patterns"),
-        exc.alias("exclude_patterns"),
-        (inc.isNotNull() & exc.isNotNull()).alias("valid"),
+        patterns_of(inc, F.col("_inc")).alias("include_patterns"),
+        patterns_of(exc, F.col("_exc")).alias("exclude_patterns"),
     )
+    valid = F.col("include_patterns").isNotNull() & F.col("exclude_patterns").isNotNull()
+    return parsed.select("instance", "include_patterns", "exclude_patterns", valid.alias("valid"))
 
 
 def parse_pattern_config(spark: SparkSession, root: str) -> DataFrame:
