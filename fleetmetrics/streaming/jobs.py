@@ -103,6 +103,21 @@ def batch_tables(root: str, outcomes: DataFrame):
     )
 
 
+def ensure_folder(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Create the table folder ``path`` when it is missing, holding no rows yet.
+
+    A file stream fails on a folder that does not exist, and a job that has not
+    run a micro-batch yet has written nothing. An empty write of ``schema`` with
+    the ``batch_id`` partition column makes the folder without adding a file.
+    """
+    full = StructType([*schema.fields, BATCH_ID])
+    try:
+        spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        empty = spark.createDataFrame([], full)
+        empty.write.mode("append").partitionBy("batch_id").parquet(path)
+
+
 def _batch_folder(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/batch_id={batch_id}"
 
@@ -219,6 +234,7 @@ def run_samples(
 ) -> StreamingQuery:
     """Append the pool, digest and up samples of each cycle as its outcome row arrives."""
     outcomes = _outcomes(spark, root, max_files_per_trigger).dropDuplicates(SCOPE)
+    ensure_folder(spark, out, schemas.SAMPLES)
     handle = _per_cycle_writer(root, out, lambda t: history_samples(t, prefix))
     return _start(outcomes.writeStream.foreachBatch(handle), checkpoint, once)
 
@@ -261,6 +277,8 @@ def run_latest_gauges(
     instance with a changed series is rewritten after each trigger.
     """
     schema = StructType([*schemas.SAMPLES.fields, BATCH_ID])
+    ensure_folder(spark, samples_dir, schemas.SAMPLES)
+    ensure_folder(spark, out, schemas.CURRENT)
     samples = spark.readStream.schema(schema).parquet(samples_dir)
     state = metrics.latest_gauges(samples)
     if export is None:
@@ -334,6 +352,7 @@ def run_instance_health(
 ) -> StreamingQuery:
     """Keep the per-instance health summary current as outcome rows arrive in any order."""
     outcomes = _outcomes(spark, root, max_files_per_trigger).dropDuplicates(SCOPE)
+    ensure_folder(spark, out, HEALTH)
     state = health.health_summary(outcomes)
     handle = _changes_writer(out, HEALTH, ["instance"], compact_every)
     writer = state.writeStream.outputMode("update").foreachBatch(handle)

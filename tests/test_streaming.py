@@ -119,3 +119,32 @@ def test_pool_report_and_top_queries_per_arriving_cycle(spark, split_history, tm
 
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.filter(F.col("bad_column").isNull()).count() == 0
+
+
+def test_streams_start_before_any_cycle_arrives(spark, data_dir, tmp_path):
+    """Live streams start on an empty outcome folder and pick cycles up once they land."""
+    src = f"{data_dir}/sf0.001"
+    root = tmp_path / "history"
+    root.mkdir()
+    for name in TABLES:
+        if name != "scrape_log":
+            shutil.copy(f"{src}/{name}.parquet", root / f"{name}.parquet")
+    (root / "scrape_log.parquet").mkdir()
+    out = str(tmp_path / "out")
+    samples = jobs.run_samples(spark, str(root), f"{out}/samples", f"{out}/ck-samples")
+    gauges = jobs.run_latest_gauges(spark, f"{out}/samples", f"{out}/current", f"{out}/ck-current")
+    try:
+        assert jobs.read_appended(spark, f"{out}/samples", SAMPLES).count() == 0
+        spark.read.parquet(f"{src}/scrape_log.parquet").coalesce(1).write.mode("overwrite").parquet(
+            str(tmp_path / "staged")
+        )
+        [name] = [f for f in os.listdir(tmp_path / "staged") if f.endswith(".parquet")]
+        shutil.copy(tmp_path / "staged" / name, root / "scrape_log.parquet" / "part-0.parquet")
+        samples.processAllAvailable()
+        gauges.processAllAvailable()
+    finally:
+        samples.stop()
+        gauges.stop()
+    current = jobs.read_changes(spark, f"{out}/current", CURRENT, SERIES)
+    expected = metrics.current_metrics(spark, src)
+    assert rows_of(current, expected.columns) == rows_of(expected, expected.columns)
