@@ -55,60 +55,42 @@ def unmatched_hostgroups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Graph nodes are text: hostgroup ids as "h<id>", backends as "b<port>:<host>". The
-# port is digits, so the first colon ends it and any host text stays unambiguous.
-_NO_HOSTGROUP = 9223372036854775807
+def _hostgroup(instance, hostgroup):
+    """A graph node; hostgroups order before backends, and by id."""
+    no_port, no_host = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    return F.struct(instance.alias("instance"), F.lit(0).alias("kind"), hostgroup.alias("hostgroup"),
+                    no_port.alias("srv_port"), no_host.alias("srv_host"))
 
 
-def _hostgroup_node(col):
-    return F.concat(F.lit("h"), col.cast("string"))
+def _backend(instance, port, host):
+    return F.struct(instance.alias("instance"), F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("hostgroup"),
+                    port.alias("srv_port"), host.alias("srv_host"))
 
 
-def backend_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Per instance, hostgroups connected through shared backends or replication pairs.
+def clusters_of(pool_rows: DataFrame, repl: DataFrame) -> DataFrame:
+    """``instance, hostgroup, cluster, hostgroups, backends`` of snapshot and map rows.
 
-    Nodes are hostgroup ids and backends; edges join each completed pool row's
-    hostgroup to its backend and each map row's writer to its reader. A hostgroup
-    starts with its id as label and a backend with the largest BIGINT, so the
-    component label found by propagation is its smallest hostgroup id.
+    Nodes are hostgroups and backends; edges join each pool row's hostgroup to its backend
+    and each map row's writer to its reader. The smallest hostgroup id names a cluster.
     """
-    t = load_tables(spark, root)
-    pool_rows = cycles.gated_pool_rows(t.conn_pool, t.scrape_log)
-    backend = F.concat(F.lit("b"), F.col("srv_port").cast("string"), F.lit(":"), F.col("srv_host"))
-    pool_edges = pool_rows.select(
-        F.col("instance").alias("group"), _hostgroup_node(F.col("hostgroup")).alias("src"), backend.alias("dst")
-    )
-    map_edges = t.repl_hostgroups.select(
-        F.col("instance").alias("group"),
-        _hostgroup_node(F.col("writer_hostgroup")).alias("src"),
-        _hostgroup_node(F.col("reader_hostgroup")).alias("dst"),
+    at, hostgroup = F.col("instance"), F.col("hostgroup")
+    writer, reader = _hostgroup(at, F.col("writer_hostgroup")), _hostgroup(at, F.col("reader_hostgroup"))
+    edges = pool_rows.select(
+        _hostgroup(at, hostgroup).alias("src"), _backend(at, F.col("srv_port"), F.col("srv_host")).alias("dst")
+    ).unionByName(repl.select(writer.alias("src"), reader.alias("dst"))).distinct()
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    found = nodes.join(connected_components(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    is_hostgroup = F.col("node.kind") == 0
+    sizes = found.groupBy("root").agg(
+        F.count_if(is_hostgroup).alias("hostgroups"), F.count_if(~is_hostgroup).alias("backends")
     )
-    edges = pool_edges.unionByName(map_edges).distinct()
-    hg_nodes = (
-        pool_rows.select("instance", "hostgroup")
-        .unionByName(t.repl_hostgroups.select("instance", F.col("writer_hostgroup").alias("hostgroup")))
-        .unionByName(t.repl_hostgroups.select("instance", F.col("reader_hostgroup").alias("hostgroup")))
-        .distinct()
-        .select(F.col("instance").alias("group"), _hostgroup_node(F.col("hostgroup")).alias("node"),
-                F.col("hostgroup").alias("label"))
+    return found.filter(is_hostgroup).join(sizes, "root").select(
+        "node.instance", "node.hostgroup", F.col("root.hostgroup").alias("cluster"), "hostgroups", "backends"
     )
-    be_nodes = pool_rows.select(
-        F.col("instance").alias("group"), backend.alias("node"), F.lit(_NO_HOSTGROUP).cast("bigint").alias("label")
-    ).distinct()
+
+
+def backend_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Per instance, hostgroups connected through shared backends or replication pairs."""
+    t = load_tables(spark, root)
     checkpoint_root(spark)
-    comp = connected_components(hg_nodes.unionByName(be_nodes), edges)
-    is_hg = F.col("node").startswith("h")
-    sizes = comp.groupBy("group", "label").agg(
-        F.count_if(is_hg).alias("hostgroups"), F.count_if(~is_hg).alias("backends")
-    )
-    return (
-        comp.filter(is_hg)
-        .join(sizes, ["group", "label"])
-        .select(
-            F.col("group").alias("instance"),
-            F.substring(F.col("node"), 2, 1 << 20).cast("bigint").alias("hostgroup"),
-            F.col("label").alias("cluster"),
-            "hostgroups",
-            "backends",
-        )
-    )
+    return clusters_of(cycles.gated_pool_rows(t.conn_pool, t.scrape_log), t.repl_hostgroups)
