@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
-# A comma is a separator when an even number of single quotes precede it. A regex
-# lookahead can only count the quotes after it, so the parity of the quotes after
-# a separator depends on whether the whole setting holds an even or odd number.
-_SPLIT_WHEN_EVEN = r",(?=(?:[^']*'[^']*')*[^']*$)"
-_SPLIT_WHEN_ODD = r",(?=[^']*'(?:[^']*'[^']*')*[^']*$)"
+# Marks separators while a setting is split. Where a setting holds the character
+# itself, a letter follows it, so a mark before a comma is always one of ours.
+_MARK, _SEPARATOR, _PLAIN_MARK = "\u0001", "\u0001,", "\u0001x"
 
 
 def fold_ascii(col: Column) -> Column:
@@ -81,11 +79,12 @@ def setting_elements(setting: Column) -> Column:
     A comma is outside quotes when an even number of single quotes precede it;
     only spaces (U+0020) are trimmed. NULL stays NULL.
     """
-    quotes = F.size(F.split(setting, "'", -1)) - 1
-    parts = F.when(quotes % 2 == 0, F.split(setting, _SPLIT_WHEN_EVEN, -1)).otherwise(
-        F.split(setting, _SPLIT_WHEN_ODD, -1)
+    between_quotes = F.split(F.replace(setting, F.lit(_MARK), F.lit(_PLAIN_MARK)), "'", -1)
+    marked = F.transform(
+        between_quotes, lambda part, k: F.when(k % 2 == 0, F.replace(part, F.lit(","), F.lit(_SEPARATOR))).otherwise(part)
     )
-    return F.transform(parts, lambda e: F.btrim(e, F.lit(" ")))
+    parts = F.split(F.array_join(marked, "'"), _SEPARATOR, -1)
+    return F.transform(parts, lambda e: F.btrim(F.replace(e, F.lit(_PLAIN_MARK), F.lit(_MARK)), F.lit(" ")))
 
 
 def patterns_of(setting: Column, elements: Column) -> Column:

@@ -86,14 +86,27 @@ def gated_digest_rows(digests: DataFrame, scrape_log: DataFrame) -> DataFrame:
     return distinct_digest_rows(gate(by_cycle(digests), digest_cycles(scrape_log)))
 
 
+def within_range(rows: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Rows in the ``scrape_id`` range of some cycles, a filter that reaches the scan.
+
+    The bounds are one aggregate over the small table of cycles, taken at once.
+    """
+    return rows.filter(F.col("scrape_id").between(*cycles.agg(F.min("scrape_id"), F.max("scrape_id")).first()))
+
+
+def _gate_latest(rows: DataFrame, completed: DataFrame) -> DataFrame:
+    latest = latest_cycle(completed)
+    return gate(within_range(rows, latest), latest)
+
+
 def latest_pool_rows(pool: DataFrame, scrape_log: DataFrame) -> DataFrame:
     """Distinct pool rows of each instance's latest completed pool cycle."""
-    return distinct_pool_rows(gate(pool, latest_cycle(pool_cycles(scrape_log))))
+    return distinct_pool_rows(_gate_latest(pool, pool_cycles(scrape_log)))
 
 
 def latest_digest_rows(digests: DataFrame, scrape_log: DataFrame) -> DataFrame:
     """Distinct digest rows of each instance's latest completed digest cycle."""
-    return distinct_digest_rows(gate(digests, latest_cycle(digest_cycles(scrape_log))))
+    return distinct_digest_rows(_gate_latest(digests, digest_cycles(scrape_log)))
 
 
 def first_null_column(columns: list[str]) -> Column:

@@ -44,7 +44,7 @@ def filter_by_config(rows: DataFrame, config: DataFrame) -> DataFrame:
 
     ``config`` is the output of ``parse_pattern_config``: one row per instance.
     Instances without a row filter nothing; instances with an invalid setting
-    drop every row. The config is one row per exporter and is broadcast.
+    drop every row. The config is one row per exporter, which Spark broadcasts while it is small.
     """
     prepared = config.select(
         F.col("instance").alias("_c_instance"),
@@ -52,7 +52,7 @@ def filter_by_config(rows: DataFrame, config: DataFrame) -> DataFrame:
         F.transform(F.coalesce("include_patterns", F.array().cast("array<string>")), like_pattern).alias("_c_inc"),
         F.transform(F.coalesce("exclude_patterns", F.array().cast("array<string>")), like_pattern).alias("_c_exc"),
     )
-    joined = rows.join(F.broadcast(prepared), rows["instance"] == prepared["_c_instance"], "left")
+    joined = rows.join(prepared, rows["instance"] == prepared["_c_instance"], "left")
     keep = F.coalesce(F.col("_c_valid"), F.lit(True)) & keep_by_patterns(
         F.col("digest_text"),
         F.coalesce(F.col("_c_inc"), F.array().cast("array<string>")),

@@ -10,11 +10,10 @@ comment as label, or the hostgroup id as decimal text when the comment is NULL.
 fact can match several map rows, so labelled outputs can repeat; a fact that
 matches nothing keeps its id as text.
 
-The join is an equi-join on ``(instance, hostgroup)`` with a range condition on
-the version interval ``[valid_from, valid_to)``, so Spark plans a hash join rather
-than a nested loop. The map has a few rows per instance and version, so Spark
-broadcasts it whenever its estimated size is under the broadcast threshold, and
-falls back to a sort-merge join otherwise.
+The version in force is found by a binary search in the instance's sorted list of
+version numbers, one small row per instance. Facts then join the map on
+``(instance, version, hostgroup)``, so a fact never meets other versions, however
+many there are. Spark broadcasts both sides of the map while they are small.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -31,28 +30,22 @@ def map_versions(repl: DataFrame) -> DataFrame:
 def map_row_labels(repl: DataFrame) -> DataFrame:
     """One row per map row and each distinct hostgroup id it names, with its label.
 
-    Columns: instance, valid_from, valid_to, hostgroup, label, writer_hostgroup.
+    Columns: instance, valid_from, hostgroup, label, writer_hostgroup.
     """
     ids = F.explode(F.array_distinct(F.array("writer_hostgroup", "reader_hostgroup")))
     rows = repl.select(
-        "instance",
-        F.col("scrape_id").alias("valid_from"),
-        "writer_hostgroup",
-        "comment",
-        ids.alias("hostgroup"),
-    )
-    rows = rows.withColumn("label", F.coalesce(F.col("comment"), F.col("hostgroup").cast("string")))
-    return rows.join(map_versions(repl), ["instance", "valid_from"]).select(
-        "instance", "valid_from", "valid_to", "hostgroup", "label", "writer_hostgroup"
+        "instance", F.col("scrape_id").alias("valid_from"), ids.alias("hostgroup"), "comment", "writer_hostgroup"
     )
+    label = F.coalesce(F.col("comment"), F.col("hostgroup").cast("string"))
+    return rows.select("instance", "valid_from", "hostgroup", label.alias("label"), "writer_hostgroup")
 
 
 def weighted_labels(repl: DataFrame) -> DataFrame:
     """Labels per version and hostgroup, with how many map rows give each.
 
-    Columns: instance, valid_from, valid_to, hostgroup, label, weight.
+    Columns: instance, valid_from, hostgroup, label, weight.
     """
-    return map_row_labels(repl).groupBy("instance", "valid_from", "valid_to", "hostgroup", "label").agg(
+    return map_row_labels(repl).groupBy("instance", "valid_from", "hostgroup", "label").agg(
         F.count(F.lit(1)).alias("weight")
     )
 
@@ -64,28 +57,31 @@ def hostgroup_labels(repl: DataFrame) -> DataFrame:
     )
 
 
-def _in_force(facts: DataFrame, labels: DataFrame):
-    m = labels.select(
-        F.col("instance").alias("_m_instance"),
-        F.col("hostgroup").alias("_m_hostgroup"),
-        F.col("valid_from").alias("_m_from"),
-        F.col("valid_to").alias("_m_to"),
-        *[F.col(c).alias(f"_m_{c}") for c in labels.columns if c not in ("instance", "hostgroup", "valid_from", "valid_to")],
-    )
-    cond = (
-        (facts["instance"] == m["_m_instance"])
-        & (facts["hostgroup"] == m["_m_hostgroup"])
-        & (facts["scrape_id"] >= m["_m_from"])
-        & (m["_m_to"].isNull() | (facts["scrape_id"] < m["_m_to"]))
+# How many of the sorted ``_versions`` are not above ``scrape_id``: steps of halving length.
+_VERSIONS_UP_TO = """aggregate(
+    reverse(sequence(0, cast(ceil(log2(size(_versions))) AS int))), 0,
+    (n, s) -> if(get(_versions, n + shiftleft(1, s) - 1) <= scrape_id, n + shiftleft(1, s), n)
+)"""
+
+
+def _in_force(facts: DataFrame, repl: DataFrame, labels: DataFrame) -> DataFrame:
+    """Facts beside the rows of ``labels`` for their hostgroup in the version in force."""
+    versions = repl.groupBy(F.col("instance").alias("_v_instance")).agg(
+        F.array_sort(F.collect_set("scrape_id")).alias("_versions")
     )
-    return facts.join(m, cond, "left")
+    dated = facts.join(versions, facts["instance"] == versions["_v_instance"], "left").withColumn(
+        "_version", F.expr(f"get(_versions, {_VERSIONS_UP_TO} - 1)")
+    ).drop("_v_instance", "_versions")
+    m = labels.select(*[F.col(c).alias(f"_m_{c}") for c in labels.columns])
+    same = (F.col("instance") == F.col("_m_instance")) & (F.col("hostgroup") == F.col("_m_hostgroup"))
+    return dated.join(m, same & (F.col("_version") == F.col("_m_valid_from")), "left")
 
 
 def label_rows(facts: DataFrame, repl: DataFrame, label_col: str = "label") -> DataFrame:
     """Every fact row once per matching map row, with ``label_col`` added; unmatched rows once."""
-    joined = _in_force(facts, map_row_labels(repl))
+    joined = _in_force(facts, repl, map_row_labels(repl))
     label = F.coalesce(F.col("_m_label"), F.col("hostgroup").cast("string"))
-    return joined.select(*[facts[c] for c in facts.columns], label.alias(label_col))
+    return joined.select(*facts.columns, label.alias(label_col))
 
 
 def label_rows_weighted(facts: DataFrame, repl: DataFrame) -> DataFrame:
@@ -94,17 +90,17 @@ def label_rows_weighted(facts: DataFrame, repl: DataFrame) -> DataFrame:
     ``weight`` is how many map rows give the label (1 for an unmatched row), so sums
     over labelled rows are ``sum(value * weight)`` without repeating the rows.
     """
-    joined = _in_force(facts, weighted_labels(repl))
+    joined = _in_force(facts, repl, weighted_labels(repl))
     label = F.coalesce(F.col("_m_label"), F.col("hostgroup").cast("string"))
     weight = F.coalesce(F.col("_m_weight"), F.lit(1)).cast("bigint")
-    return joined.select(*[facts[c] for c in facts.columns], label.alias("label"), weight.alias("weight"))
+    return joined.select(*facts.columns, label.alias("label"), weight.alias("weight"))
 
 
 def matched(facts: DataFrame, repl: DataFrame) -> DataFrame:
     """Fact rows with a ``matched`` flag: whether the map in force names their hostgroup."""
-    ids = map_row_labels(repl).select("instance", "valid_from", "valid_to", "hostgroup").distinct()
-    joined = _in_force(facts, ids.withColumn("hit", F.lit(True)))
-    return joined.select(*[facts[c] for c in facts.columns], F.coalesce(F.col("_m_hit"), F.lit(False)).alias("matched"))
+    ids = map_row_labels(repl).select("instance", "valid_from", "hostgroup").distinct()
+    joined = _in_force(facts, repl, ids.withColumn("hit", F.lit(True)))
+    return joined.select(*facts.columns, F.coalesce(F.col("_m_hit"), F.lit(False)).alias("matched"))
 
 
 def label_collisions(repl: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ Samples of one row come from a single ``unpivot``, so Spark scans and labels the
 row once and expands it in one ``Expand`` step instead of unioning eight scans.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,7 +121,8 @@ def latest_gauges(samples: DataFrame) -> DataFrame:
     Order-free and unaffected by replayed samples, so it serves batch and
     streaming alike. One shuffle on the series key, after a partial aggregate.
     """
-    order = F.struct("scrape_id", "row_seq")
+    # One number orders both; a struct would make Spark sort the samples instead of hashing them.
+    order = F.col("scrape_id").cast("decimal(19,0)") * F.lit(Decimal(10**19)) + F.col("row_seq")
     return samples.groupBy(*SERIES).agg(
         F.max_by("value", order).alias("value"), F.max("scrape_id").alias("last_scrape_id")
     ).select(*SERIES, "value", "last_scrape_id")

@@ -7,8 +7,8 @@ from fleetmetrics.functions.patterns import patterns_of, setting_elements
 from fleetmetrics.sources.tables import read_table
 
 
-def parse_config(exporter_config: DataFrame) -> DataFrame:
-    """One row per exporter: parsed lists (NULL when invalid) and ``valid``.
+def _parsed(exporter_config: DataFrame) -> DataFrame:
+    """``exporter_config`` with both parsed lists (NULL when invalid) and ``valid``.
 
     Three projections, so each setting is split once and each list built once.
     """
@@ -17,12 +17,16 @@ def parse_config(exporter_config: DataFrame) -> DataFrame:
         "instance", inc, exc, setting_elements(inc).alias("_inc"), setting_elements(exc).alias("_exc")
     )
     parsed = elements.select(
-        "instance",
+        "instance", inc, exc,
         patterns_of(inc, F.col("_inc")).alias("include_patterns"),
         patterns_of(exc, F.col("_exc")).alias("exclude_patterns"),
     )
-    valid = F.col("include_patterns").isNotNull() & F.col("exclude_patterns").isNotNull()
-    return parsed.select("instance", "include_patterns", "exclude_patterns", valid.alias("valid"))
+    return parsed.withColumn("valid", F.col("include_patterns").isNotNull() & F.col("exclude_patterns").isNotNull())
+
+
+def parse_config(exporter_config: DataFrame) -> DataFrame:
+    """One row per exporter: parsed lists (NULL when invalid) and ``valid``."""
+    return _parsed(exporter_config).select("instance", "include_patterns", "exclude_patterns", "valid")
 
 
 def parse_pattern_config(spark: SparkSession, root: str) -> DataFrame:
@@ -31,17 +35,6 @@ def parse_pattern_config(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_settings(spark: SparkSession, root: str) -> DataFrame:
-    """The report of exporters whose settings are invalid, with the raw text."""
-    raw = read_table(spark, root, "exporter_config")
-    parsed = parse_config(raw)
-    return (
-        parsed.filter(~F.col("valid"))
-        .join(raw, "instance")
-        .select(
-            "instance",
-            "include_query_pattern",
-            "exclude_query_pattern",
-            F.col("include_patterns").isNull().alias("include_invalid"),
-            F.col("exclude_patterns").isNull().alias("exclude_invalid"),
-        )
-    )
+    """The exporters of which a setting is invalid, with the raw text of both."""
+    invalid = _parsed(read_table(spark, root, "exporter_config")).filter(~F.col("valid"))
+    return invalid.select("instance", "include_query_pattern", "exclude_query_pattern")

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,7 +135,9 @@ def current_top_digests(spark: SparkSession, root: str) -> DataFrame:
     """
     t = load_tables(spark, root)
     latest = cycles.latest_cycle(cycles.digest_cycles(t.scrape_log))
-    return published_top(replace(t, scrape_log=t.scrape_log.join(latest, SCOPE, "left_semi")))
+    return published_top(replace(
+        t, scrape_log=t.scrape_log.join(latest, SCOPE, "left_semi"), query_digests=cycles.within_range(t.query_digests, latest)
+    ))
 
 
 def fleet_top_digests(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
@@ -240,14 +243,24 @@ def merge_digest_cycles(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def digest_latest_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The latest completed values of every digest entry, as the merged table holds them.
+    """Merge the completed cycles of ``root`` into the table of latest values kept at ``out``.
 
-    The table is the merge of every completed cycle; it is written to ``out`` (or a
-    new folder under the checkpoint folder) and the written table is returned.
+    Every run writes a new version of the table, ``<out>/version=<n>``, from the newest one
+    and the cycles given; entries that these lack keep their row. A run that fails leaves
+    the newest version as it was. Returns the new version. Without ``out`` a new table is
+    started under the checkpoint folder. Older versions may be removed at any time.
     """
     t = load_tables(spark, root)
     latest = digest_latest_values(cycles.gated_digest_rows(t.query_digests, t.scrape_log))
-    return written(latest, out or run_folder(spark, "digest-latest"))
+    out, newest = out or run_folder(spark, "digest-latest"), None
+    try:
+        stored = spark.read.schema(f"{latest.schema.toDDL()}, version INT").parquet(out)
+        newest = stored.agg(F.max("version")).first()[0]
+    except AnalysisException:
+        pass  # nothing is kept there yet
+    if newest is not None:
+        latest = merge_digest_cycles(stored.filter(F.col("version") == newest).drop("version").select(*latest.columns), latest)
+    return written(latest, f"{out}/version={(newest or 0) + 1}")
 
 
 def pattern_match_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,17 +1,16 @@
 """Which backend entries will be SHUNNED at their next completed pool cycle.
 
-Every gated pool row with a later completed cycle of the same entry is one
-training example: features of the entry at this cycle, label whether its next
-completed cycle shows it SHUNNED. Features come from the row and from the growth
+Every gated pool row whose entry also has a row in the instance's next completed
+cycle is one training example: features of the entry at this cycle, label whether
+the next cycle shows it SHUNNED. A NULL counter counts as zero and sets a feature
+of its own, so no entry is left out. Features come from the row and from the growth
 of its running totals since the entry's previous cycle (restarts counted from
 zero), all built with window functions partitioned by entry, one row per cycle.
 A logistic regression (Spark ML, fitted with distributed aggregates) learns the
 weights; the rows of each instance's latest completed cycle are then scored.
 
-``shun_model_quality`` holds out a share of the examples, chosen by a hash of
-the entry so that one entry's cycles never sit on both sides, and reports the
-area under the ROC curve and the accuracy next to always predicting the current
-status.
+``shun_model_quality`` learns from the earlier cycles of each instance and judges
+the later ones, next to predicting that an entry keeps its current status.
 """
 
 from pyspark.ml import Pipeline
@@ -23,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators import cycles
-from fleetmetrics.plans.pool import decodable
 from fleetmetrics.schemas import POOL_ENTRY
 from fleetmetrics.sources.tables import load_tables
+from fleetmetrics.sources.workdir import checkpoint_root
 
 FEATURES = [
     "shunned_now",
@@ -38,8 +37,14 @@ FEATURES = [
     "used_share",
     "queries_growth_log",
     "cycles_since_change",
+    "counters_missing",
 ]
 
+COUNTERS = ["ConnERR", "ConnOK", "ConnUsed", "ConnFree", "Queries", "Latency_us"]
+
+# Cycles up to this share of an instance's history are for learning, in tenths.
+LEARNED_TENTHS = 7
+
 
 def _growth(col: str, prev: str):
     return F.when(F.col(prev).isNull(), F.lit(0)).when(F.col(col) < F.col(prev), F.col(col)).otherwise(
@@ -47,25 +52,29 @@ def _growth(col: str, prev: str):
     )
 
 
+def numbered_cycles(scrape_log: DataFrame) -> DataFrame:
+    """Completed pool cycles numbered from 1 per instance (``k`` of ``last_k``)."""
+    w = Window.partitionBy("instance")
+    numbered = cycles.pool_cycles(scrape_log).withColumn("k", F.row_number().over(w.orderBy("scrape_id")))
+    return numbered.withColumn("last_k", F.count(F.lit(1)).over(w))
+
+
 def entry_features(t) -> DataFrame:
-    """Feature rows of every decodable gated pool row, with ``label`` where a next cycle exists."""
-    rows = decodable(cycles.gated_pool_rows(t.conn_pool, t.scrape_log))
+    """Feature rows of every gated pool row, with ``label`` where the next cycle shows the entry."""
+    rows = cycles.gated_pool_rows(t.conn_pool, t.scrape_log).join(numbered_cycles(t.scrape_log), ["instance", "scrape_id"])
     w = Window.partitionBy(*POOL_ENTRY).orderBy("scrape_id")
+    missing = F.greatest(*(F.isnull(c).cast("double") for c in COUNTERS))
+    rows = rows.select(
+        *POOL_ENTRY, "scrape_id", "status", "k", "last_k", missing.alias("counters_missing"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in COUNTERS),
+    )
     staged = rows.select(
-        *POOL_ENTRY,
-        "scrape_id",
-        "status",
-        "ConnERR",
-        "ConnOK",
-        "ConnUsed",
-        "ConnFree",
-        "Queries",
-        "Latency_us",
+        "*",
         F.lag("ConnERR").over(w).alias("_prev_err"),
         F.lag("ConnOK").over(w).alias("_prev_ok"),
         F.lag("Queries").over(w).alias("_prev_q"),
         F.lag("status").over(w).alias("_prev_status"),
-        F.lead("status").over(w).alias("next_status"),
+        F.when(F.lead("k").over(w) == F.col("k") + 1, F.lead("status").over(w)).alias("next_status"),
     )
     changed = (F.col("_prev_status").isNull() | (F.col("_prev_status") != F.col("status"))).cast("int")
     staged = staged.withColumn("_run", F.sum(changed).over(w))
@@ -77,6 +86,9 @@ def entry_features(t) -> DataFrame:
         *POOL_ENTRY,
         "scrape_id",
         "status",
+        "k",
+        "last_k",
+        "counters_missing",
         (F.col("status") == "SHUNNED").cast("double").alias("shunned_now"),
         (F.col("status") == "ONLINE").cast("double").alias("online_now"),
         F.col("status").startswith("OFFLINE").cast("double").alias("offline_now"),
@@ -101,10 +113,6 @@ def _pipeline() -> Pipeline:
     )
 
 
-def _held_out(df: DataFrame, share_percent: int) -> DataFrame:
-    return df.withColumn("_test", F.abs(F.xxhash64(*POOL_ENTRY)) % 100 < share_percent)
-
-
 def fit_shun_model(examples: DataFrame):
     return _pipeline().fit(examples.filter(F.col("label").isNotNull()))
 
@@ -131,16 +139,33 @@ def backend_shun_prediction(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def shun_model_quality(spark: SparkSession, root: str, held_out_percent: int = 30) -> DataFrame:
-    """Held-out AUC and accuracy of the model, next to the accuracy of predicting the current status."""
-    examples = _held_out(entry_features(load_tables(spark, root)).filter(F.col("label").isNotNull()), held_out_percent)
-    model = fit_shun_model(examples.filter(~F.col("_test")))
-    scored = _scored(model, examples.filter(F.col("_test")))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+def _auc(scored: DataFrame, score: str) -> float:
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=score, numBins=0).evaluate(scored)
+
+
+def shun_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out AUC and accuracy of the model and of predicting the current status, in one row.
+
+    Measures are NULL without examples, and both AUCs without examples of both kinds.
+    """
+    checkpoint_root(spark)
+    examples = entry_features(load_tables(spark, root)).filter(F.col("label").isNotNull())
+    learned = examples.filter((F.col("k") + 1) * 10 <= F.col("last_k") * LEARNED_TENTHS)
+    judged = examples.filter(F.col("k") * 10 > F.col("last_k") * LEARNED_TENTHS)
+    if learned.isEmpty():  # nothing learned: the model can only repeat the current status
+        scored = judged.withColumn("shun_probability", F.col("shunned_now")).withColumn("prediction", F.col("shunned_now"))
+    else:
+        scored = _scored(fit_shun_model(learned), judged)
+    scored = scored.select("label", "shunned_now", "shun_probability", "prediction").checkpoint()
     summary = scored.agg(
         F.count(F.lit(1)).alias("examples"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("model_accuracy"),
         F.avg((F.col("shunned_now") == F.col("label")).cast("double")).alias("baseline_accuracy"),
-        F.avg("label").alias("shunned_share"),
     )
-    return summary.withColumn("auc", F.lit(auc))
+    examples_found, positives = summary.first()[:2]
+    both = 0 < positives < examples_found
+    aucs = [F.lit(_auc(scored, c) if both else None).cast("double") for c in ("shun_probability", "shunned_now")]
+    return summary.select(
+        "examples", "positives", aucs[0].alias("model_auc"), "model_accuracy", aucs[1].alias("baseline_auc"), "baseline_accuracy"
+    )

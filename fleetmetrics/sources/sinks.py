@@ -1,10 +1,17 @@
 """Writers for the tables and text files the jobs produce."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by=("instance",), mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, one folder per value of ``partition_by``."""
+    """Write ``df`` as Parquet, one folder per value of ``partition_by``.
+
+    Rows are gathered by folder first, so small folders get one file; adaptive
+    execution splits large ones over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor reaches")
     local = tempfile.mkdtemp(prefix="fleetmetrics-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -4,7 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmetrics.operators import cycles
 from fleetmetrics.plans import forecast, prediction
+from fleetmetrics.schemas import POOL_ENTRY
+from fleetmetrics.sources.tables import load_tables
+from tests.comparing import rows_of
 
 
 def test_linear_forecast_matches_least_squares(spark):
@@ -42,18 +46,18 @@ def test_linear_forecast_matches_least_squares(spark):
         assert got_by_interval[key] == pytest.approx(value, abs=1e-6)
 
 
-def test_shun_model_beats_chance_on_held_out_entries(spark, data_dir):
+def test_shun_model_beats_current_status_on_later_cycles(spark, data_dir):
     quality = prediction.shun_model_quality(spark, f"{data_dir}/sf0.01").first()
-    assert quality.examples > 100
-    assert quality.auc > 0.75
-    assert quality.accuracy >= quality.baseline_accuracy - 0.01
+    assert quality.examples > 100 and 0 < quality.positives < quality.examples
+    assert quality.model_auc > max(0.75, quality.baseline_auc - 0.01)
+    assert quality.model_accuracy >= quality.baseline_accuracy - 0.01
 
 
-def test_scores_cover_every_entry_of_the_latest_cycle(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_scores_cover_every_entry_of_the_latest_cycle(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     scores = prediction.backend_shun_prediction(spark, root)
-    assert scores.filter(F.col("shun_probability").isNull()).count() == 0
-    assert scores.filter((F.col("shun_probability") < 0) | (F.col("shun_probability") > 1)).count() == 0
-    latest = spark.read.parquet(f"{root}/scrape_log.parquet").filter("connect_ok and pool_ok")
-    instances = latest.select("instance").distinct().count()
-    assert scores.select("instance").distinct().count() <= instances
+    assert scores.filter(~F.coalesce(F.col("shun_probability").between(0, 1), F.lit(False))).count() == 0
+    t = load_tables(spark, root)
+    wanted = cycles.latest_pool_rows(t.conn_pool, t.scrape_log)
+    assert rows_of(scores, POOL_ENTRY) == rows_of(wanted, POOL_ENTRY)

@@ -64,3 +64,9 @@ def test_like_matches_python_on_random_texts(spark):
     for text, row in zip(texts, df.select(*cols).collect()):
         for i, p in enumerate(patterns):
             assert row[f"m{i}"] == python_like(text, p), (text, p)
+
+
+def test_long_settings_and_marks_in_settings(spark):
+    settings = [",".join(f"'select {k}, x%'" for k in range(10000)), "'a,b',\u0001,c\u0001x, d'e,f'", "'odd,quote"]
+    rows = spark.createDataFrame([(s,) for s in settings], "setting string")
+    assert [r[0] for r in rows.select(parse_setting(F.col("setting"))).collect()] == [split_setting(s) for s in settings]
