@@ -2,13 +2,10 @@
 
 Executions between consecutive completed snapshots (``digest_count_deltas``) are
 summed per instance, digest and interval of ``interval_minutes``, counted at the
-later snapshot. Each shape's interval series is fitted with a least-squares line
-(``regr_slope`` / ``regr_intercept``), one pass of partial aggregates per shape,
-so a shape that holds a large share of the rows is combined map-side before the
-shuffle. The forecast covers the intervals of the next hour after the
-instance's last interval with data, clipped at zero. Intervals without a delta
-count as no executions only when the shape was seen in them; the fit uses the
-intervals the shape has.
+later snapshot. A shape is forecast to run as often as in its median interval:
+bursts are common, histories are short and their first and last intervals cut
+short, all of which pulls lines and means far off. The forecast covers the
+intervals of the next hour after the instance's last interval with data.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,31 +25,28 @@ def interval_executions(deltas: DataFrame, interval_minutes: int = INTERVAL_MINU
     )
 
 
-def linear_forecast(
+def median_forecast(
     series: DataFrame, horizon_minutes: int = HORIZON_MINUTES, interval_minutes: int = INTERVAL_MINUTES
 ) -> DataFrame:
-    """Per shape, the fitted line evaluated at each interval of the horizon.
+    """Per shape, the median of its intervals for each interval of the horizon.
 
-    ``series`` has ``instance, digest, interval, executions``. Steps start after the
-    instance's last interval; a shape with one interval forecasts its mean.
+    ``series`` has ``instance, digest, interval, executions``.
     """
     width = interval_minutes * 60 * 1000
     steps = max(1, horizon_minutes // interval_minutes)
-    fits = series.groupBy("instance", "digest").agg(
+    typical = series.groupBy("instance", "digest").agg(
+        F.median("executions").alias("forecast_executions"),
         F.regr_slope("executions", "interval").alias("slope"),
-        F.regr_intercept("executions", "interval").alias("intercept"),
         F.avg("executions").alias("mean_executions"),
         F.count(F.lit(1)).alias("history_intervals"),
     )
     last = series.groupBy("instance").agg(F.max("interval").alias("last_interval"))
     ahead = F.explode(F.sequence(F.col("last_interval") + 1, F.col("last_interval") + steps)).alias("interval")
-    future = last.select("instance", ahead)
-    fitted = F.coalesce(F.col("intercept") + F.col("slope") * F.col("interval"), F.col("mean_executions"))
-    return fits.join(future, "instance").select(
+    return typical.join(last.select("instance", ahead), "instance").select(
         "instance",
         "digest",
         F.timestamp_millis((F.col("interval") * F.lit(width)).cast("bigint")).alias("interval_start"),
-        F.greatest(fitted, F.lit(0.0)).alias("forecast_executions"),
+        "forecast_executions",
         "slope",
         "mean_executions",
         "history_intervals",
@@ -64,4 +58,4 @@ def digest_volume_forecast(
 ) -> DataFrame:
     """Each shape's executions per interval forecast for the next hour."""
     series = interval_executions(digest_count_deltas(spark, root), interval_minutes)
-    return linear_forecast(series, horizon_minutes, interval_minutes)
+    return median_forecast(series, horizon_minutes, interval_minutes)

@@ -1,49 +1,42 @@
-"""The volume forecast against a direct least-squares fit, and the shun model on held-out entries."""
+"""The volume forecast on later intervals, and the shun model on held-out entries."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators import cycles
 from fleetmetrics.plans import forecast, prediction
+from fleetmetrics.plans.digests import digest_count_deltas
 from fleetmetrics.schemas import POOL_ENTRY
 from fleetmetrics.sources.tables import load_tables
 from tests.comparing import rows_of
 
 
-def test_linear_forecast_matches_least_squares(spark):
+def test_forecast_is_the_median_interval(spark):
     five = 5 * 60 * 1000
-    # Made-up delta history: two shapes of one instance, one shape of another,
-    # one with a single interval and one falling fast enough to clip at zero.
+    # Made-up delta history.
     deltas = [
-        ("a", "0x01", 10 * five + 1, 5), ("a", "0x01", 10 * five + 9, 7), ("a", "0x01", 11 * five, 20),
-        ("a", "0x01", 13 * five + 3, 41), ("a", "0x02", 12 * five, 100), ("a", "0x02", 13 * five, 10),
-        ("b", "0x01", 3 * five, 8),
+        ("a", "0x01", 10 * five, 900), ("a", "0x01", 11 * five, 6), ("a", "0x01", 11 * five + 9, 4), ("a", "0x01", 12 * five, 30),
+        ("a", "0x01", 13 * five, 20), ("a", "0x02", 14 * five, 7), ("b", "0x01", 3 * five, 8),
     ]
     df = spark.createDataFrame(deltas, "instance string, digest string, scrape_id bigint, executions bigint")
-    got = forecast.linear_forecast(forecast.interval_executions(df), horizon_minutes=15)
-    got = {(r.instance, r.digest, r.interval_start): r.forecast_executions for r in got.collect()}
-
-    want = {}
-    series = {("a", "0x01"): {10: 12.0, 11: 20.0, 13: 41.0}, ("a", "0x02"): {12: 100.0, 13: 10.0}, ("b", "0x01"): {3: 8.0}}
-    last = {"a": 13, "b": 3}
-    for (inst, dig), points in series.items():
-        xs = np.array(sorted(points), dtype=float)
-        ys = np.array([points[int(x)] for x in xs])
-        for step in range(1, 4):
-            x = last[inst] + step
-            if len(xs) > 1:
-                slope, intercept = np.polyfit(xs, ys, 1)
-                value = intercept + slope * x
-            else:
-                value = ys.mean()
-            want[(inst, dig, x)] = max(value, 0.0)
-    got_by_interval = {
-        (inst, dig, int(ts.timestamp() * 1000) // five): v for (inst, dig, ts), v in got.items()
+    got = forecast.median_forecast(forecast.interval_executions(df), horizon_minutes=10).collect()
+    found = {(r.instance, r.digest, int(r.interval_start.timestamp() * 1000) // five): r.forecast_executions for r in got}
+    assert found == {
+        ("a", "0x01", 15): 25, ("a", "0x01", 16): 25, ("a", "0x02", 15): 7, ("a", "0x02", 16): 7, ("b", "0x01", 4): 8, ("b", "0x01", 5): 8,
     }
-    assert set(got_by_interval) == set(want)
-    for key, value in want.items():
-        assert got_by_interval[key] == pytest.approx(value, abs=1e-6)
+
+
+def test_forecast_beats_the_mean_on_later_intervals(spark, data_dir):
+    series = forecast.interval_executions(digest_count_deltas(spark, f"{data_dir}/sf0.1"))
+    last = series.groupBy("instance").agg(F.max("interval").alias("last"))
+    # The last interval is cut short; the two before it are held out.
+    dated = series.join(last, "instance").filter("interval < last").cache()
+    earlier = dated.filter("interval < last - 2")
+    ahead = forecast.median_forecast(earlier.drop("last"), horizon_minutes=5)
+    pairs = dated.filter("interval >= last - 2").join(ahead, ["instance", "digest"])
+    errors = pairs.agg(*(F.avg(F.abs(F.col("executions") - F.col(c))) for c in ("forecast_executions", "mean_executions"))).first()
+    dated.unpersist()
+    assert errors[0] < errors[1]
 
 
 def test_shun_model_beats_current_status_on_later_cycles(spark, data_dir):
