@@ -7,7 +7,10 @@ declared column missing from the files is NULL throughout. Text is never trimmed
 or re-cased.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -53,6 +56,25 @@ def _reader(reader, schema: StructType, fmt: str, null_value: str = ""):
     raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
 
 
+def _by_header(spark: SparkSession, path: str) -> list[tuple[DataFrameReader, str | list[str]]]:
+    """Readers and files of each different CSV header under ``path``.
+
+    Spark binds all files of one read by the first one's header, so each header needs
+    its own. Only the names of files whose folder mixes headers pass through the driver.
+    """
+    # The first block of each file, whose rows stand in order.
+    lines = spark.read.text(path).filter("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")
+    )
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    if headers.select("header").distinct().count() < 2:
+        return [(spark.read, path)]
+    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    is_pattern = any(ch in path for ch in "*?[{")
+    reader = (lambda: spark.read) if is_pattern else (lambda: spark.read.option("basePath", path))
+    return [(reader(), [unquote(file) for file in group.files]) for group in groups]
+
+
 def read_snapshots(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", null_value: str = ""
 ) -> DataFrame:
@@ -62,6 +84,9 @@ def read_snapshots(
     empty text, an empty field, quoted or not, is NULL; producers that write empty
     strings should mark NULL with another text (such as ``\\N``).
     """
+    if fmt == "csv":
+        parts = [_typed(_reader(r, schema, fmt, null_value).load(files), schema) for r, files in _by_header(spark, path)]
+        return reduce(DataFrame.unionByName, parts)
     raw = _reader(spark.read, schema, fmt, null_value).load(path)
     return raw if fmt == "parquet" else _typed(raw, schema)
 
@@ -81,7 +106,10 @@ def _one_entry_glob(path: str) -> str:
 def read_snapshot_stream(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options
 ) -> DataFrame:
-    """Streaming read of the files under ``path``; new files are picked up as they land."""
+    """Streaming read of the files under ``path``; new files are picked up as they land.
+
+    CSV files of a stream must hold the declared columns in their order; others fail.
+    """
     path = _one_entry_glob(path)
     reader = spark.readStream
     for key, value in options.items():

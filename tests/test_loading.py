@@ -32,3 +32,16 @@ def test_fields_that_do_not_fit_become_null(spark, scratch):
     got = loading.read(spark, path, "conn_pool", "csv").orderBy("row_seq").collect()
     assert got[0].srv_port == 3306 and got[0].ConnUsed == 4 and got[0].ConnFree is None
     assert got[1].srv_port is None and got[1].ConnUsed is None and got[1].srv_host == "db-2"
+
+
+def test_each_file_binds_by_its_own_header(spark, scratch):
+    # Made-up outcome rows; the files differ in column order and one lacks a column.
+    files = {
+        "a": "instance,scrape_id,connect_ok,pool_ok,digest_ok,error\np1,1,true,true,false,\"\"\n",
+        "b c": "digest_ok,pool_ok,scrape_id,instance,connect_ok\ntrue,false,2,p2,true\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(text)
+    got = loading.load_scrape_log(spark, "", "csv", path=scratch, out=f"{scratch}-loaded", null_value="\\N").orderBy("scrape_id")
+    assert [tuple(r)[:6] for r in got.collect()] == [("p1", 1, True, True, False, ""), ("p2", 2, True, False, True, None)]
