@@ -33,7 +33,10 @@ DIGEST_QUERY = (
     "SELECT hostgroup, schemaname, username, digest, digest_text, count_star, first_seen, last_seen, "
     "sum_time, min_time, max_time FROM stats_mysql_query_digest"
 )
-MAP_QUERY = "SELECT writer_hostgroup, reader_hostgroup, check_type, comment FROM mysql_replication_hostgroups"
+# The map in force, which may differ from the configured one.
+MAP_QUERY = (
+    "SELECT writer_hostgroup, reader_hostgroup, check_type, comment FROM runtime_mysql_replication_hostgroups"
+)
 CONNECT_QUERY = "SELECT 1 AS ok"
 
 
