@@ -11,7 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 16 << 20
+#: Text that an operator works on at once. Its arrays take several times as much, and the
+#: workers of an executor share what its heap leaves free.
+BATCH_BYTES = 4 << 20
 
 _IDENTITY = np.arange(256, dtype=np.uint8)
 
