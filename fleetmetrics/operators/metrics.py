@@ -65,15 +65,19 @@ def _unpivot(rows: DataFrame, families, labels: dict, row_seq, prefix: str) -> D
 
 
 def pool_samples(report: DataFrame, prefix: str = PREFIX) -> DataFrame:
-    """Eight samples per pool report row; identical samples count once."""
+    """Eight samples per pool report row; identical rows count once.
+
+    Repeats are removed before a row becomes eight samples.
+    """
     labels = {
         "hostgroup": F.col("hostgroup"),
         "srv_host": F.col("srv_host"),
         "srv_port": F.col("srv_port").cast("string"),
         "status": F.col("status"),
     }
-    out = _unpivot(report, POOL_FAMILIES, labels, F.col("row_seq"), prefix)
-    return out.select("instance", "scrape_id", "row_seq", "metric", *POOL_LABELS, "value").distinct()
+    used = dict.fromkeys(["instance", "scrape_id", "row_seq", *labels, *(src for _, src, _ in POOL_FAMILIES)])
+    out = _unpivot(report.select(*used).distinct(), POOL_FAMILIES, labels, F.col("row_seq"), prefix)
+    return out.select("instance", "scrape_id", "row_seq", "metric", *POOL_LABELS, "value")
 
 
 def digest_samples(top: DataFrame, prefix: str = PREFIX) -> DataFrame:
