@@ -10,6 +10,9 @@ from fleetmetrics.llm.vocabulary import PieceCounter, tokenizer_file
 
 CONTEXT_LIMIT = 4096
 
+#: Counting keeps little beside the text, and larger pieces repeat fewer word lookups.
+COUNTED_BYTES = 16 << 20
+
 
 def count_tokens(docs: DataFrame, model: str, limit: int = CONTEXT_LIMIT) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_tokens, over_limit``.
@@ -22,7 +25,7 @@ def count_tokens(docs: DataFrame, model: str, limit: int = CONTEXT_LIMIT) -> Dat
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(model)
-        for batch in words.slices(batches, "text"):
+        for batch in words.slices(batches, "text", COUNTED_BYTES):
             text = words.texts(batch.column("text"))
             tokens = counter.count(text)
             yield pa.RecordBatch.from_arrays(
