@@ -43,6 +43,17 @@ def test_mix_meets_water_filled_targets(spark):
     assert mixed.agg(F.sum(F.regexp_count("text", F.lit("w")))).first()[0] == sum(r.taken for r in got.values())
 
 
+@pytest.mark.parametrize("slice_docs", [mixing.SLICE_DOCS, 100])
+def test_mix_fills_what_a_very_long_document_leaves_open(spark, monkeypatch, slice_docs):
+    monkeypatch.setattr(mixing, "SLICE_DOCS", slice_docs)
+    texts = [" ".join(["w"] * 100)] * 2000 + [" ".join(["w"] * 100_000)]
+    docs = spark.createDataFrame([(k, t, "a") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    for seed in range(4):  # the long document stands elsewhere in each order
+        rows = mixing.mix_sizes(docs, seed=seed, total=0.45).collect()
+        assert len(rows) == len(texts)
+        assert sum(r.taken for r in rows) == pytest.approx(rows[0].target, rel=0.002)
+
+
 def test_mix_of_odd_documents(spark):
     docs = odd_documents(spark)
     sizes = {(r.doc_id, r.size) for r in mixing.mix_sizes(docs).collect()}
