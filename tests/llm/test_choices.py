@@ -109,6 +109,7 @@ def test_toxicity_of_held_out_documents(spark):
 
     docs, labels = _labelled(spark, "toxic", insult)
     model = toxicity.fit_toxicity(docs, labels)
+    assert set(model.thresholds) == {"", "xx"}  # the first has about 50 toxic documents
     assert _accuracy(toxicity.score_toxicity(docs, model), docs, "toxic", 0.3, 4, 2) > 0.95
     kept = toxicity.drop_toxic_documents(docs, model)
     assert kept.columns == docs.columns
@@ -120,6 +121,15 @@ def test_toxicity_of_held_out_documents(spark):
     assert all(r.score < 0.3 for r in toxicity.score_toxicity(docs, nothing).collect())
 
 
+def test_languages_with_few_examples_keep_near_the_shared_threshold():
+    def cut(count):  # scores of a language that is best cut at 0.2, where the shared cut is 0.6
+        scores, labels = np.repeat([0.1, 0.3], count), np.repeat([False, True], count)
+        return toxicity._language_cuts(scores, labels, np.repeat("xx", 2 * count), 0.6)["xx"]
+
+    assert 0.6 > cut(1) > cut(20) > cut(2000)
+    assert cut(1) == pytest.approx(0.6, abs=0.05) and cut(2000) < 0.3
+
+
 def test_quality_of_held_out_documents(spark):
     docs, labels = _labelled(spark, "quality", lambda tokens: [*(f"{t}." if k % 6 == 0 else t for k, t in enumerate(tokens))])
     model = quality.fit_quality(docs, labels)
