@@ -149,10 +149,14 @@ class PieceCounter:
         self._by_word = not any(self.SPACE in p.lstrip(self.SPACE) for p in pieces) and [
             "".join(p) for p in kept
         ] == [f"{self.SPACE * 2}a{self.SPACE * 2}b{self.SPACE}", f"{self.SPACE}Àﬁ"]
+        one, spaced = self._whole(["a", "a "])
+        self._last_space = spaced - one
         self._memo = WordMemo(self._count_words)
 
     def _count_words(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         counts = self._whole(new.to_pylist())
+        # Words are split at the space before them; nothing behind it is a space at the end of a text.
+        counts[pc.equal(new, "").to_numpy(zero_copy_only=False)] = self._last_space
         return counts, np.ones(len(new), np.int64)
 
     def _whole(self, texts: list[str]) -> np.ndarray:
@@ -161,18 +165,21 @@ class PieceCounter:
 
     def count(self, column: pa.LargeStringArray) -> np.ndarray:
         """Pieces of each text."""
-        if not len(column):
-            return np.zeros(0, np.int64)
-        # Runs of spaces, spaces at either end and the space mark itself are counted whole.
-        irregular = pc.match_substring_regex(column, rf"^ | $|  |{self.SPACE}|^$").to_numpy(zero_copy_only=False)
         if not self._by_word:
-            irregular[:] = True
+            return self._whole(column.to_pylist())
+        # The model takes its space mark for a space, so the mark is free to part words.
+        column = pc.replace_substring(column, self.SPACE, " ")
         counts = np.zeros(len(column), np.int64)
-        if irregular.any():
-            counts[irregular] = self._whole(column.filter(pa.array(irregular)).to_pylist())
-        if not irregular.all():
-            parts = pc.split_pattern(column.filter(pa.array(~irregular)), " ")
+        runs = pc.match_substring_regex(column, "^ |  ")
+        for has_runs in (False, True):
+            chosen = pc.and_(pc.equal(runs, has_runs), pc.not_equal(column, ""))
+            texts = column.filter(chosen)
+            if not len(texts):
+                continue
+            if has_runs:  # only the first space behind a word parts it from the next
+                texts = pc.replace_substring_regex(texts, "([^ ]) ", rf"\1{self.SPACE}")
+            parts = pc.split_pattern(texts, self.SPACE if has_runs else " ")
             index, distinct = words.distinct(parts.values)
             place = self._memo.positions(distinct)
-            counts[~irregular] = words.sums(self._memo.ids[place].astype(np.int64)[index], parts.offsets.to_numpy())
+            counts[chosen.to_numpy(zero_copy_only=False)] = words.sums(self._memo.ids[place].astype(np.int64)[index], parts.offsets.to_numpy())
         return counts

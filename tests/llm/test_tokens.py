@@ -1,16 +1,18 @@
 """Token files and token counts against the tokenizer libraries."""
 
 import glob
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 import zstandard
 
 from fleetmetrics.llm import token_counts, token_files
-from fleetmetrics.llm.vocabulary import tokenizer_file
+from fleetmetrics.llm.vocabulary import PieceCounter, tokenizer_file
 from tests.llm.documents import ODD, odd_documents
 
 
@@ -70,3 +72,17 @@ def test_counts_are_those_of_the_library(spark):
     assert sorted((tuple(r)[:3] for r in got), key=str) == sorted(want, key=str)
     assert {r.doc_id for r in got if r.over_limit} == {2}
     assert token_counts.count_tokens(odd_documents(spark).limit(0), tokenizer_file("piece_bpe_32k.model")).count() == 0
+
+
+def test_words_between_runs_of_spaces_are_counted_once(monkeypatch):
+    random.seed(4)
+    units = ["a", "word", "Élan,", "日本", "\n", "\t", "\u0000", "ﬁ", "🜚", "▁", " ", "  ", " " * 5, " " * 40]
+    texts = ["", " ", "  ", "▁", "a ", " a", *("".join(random.choices(units, k=random.randint(1, 12))) for _ in range(5000))]
+    counter = PieceCounter(tokenizer_file("piece_bpe_32k.model"))
+    want = [len(ids) for ids in counter._model.encode(texts)]
+    assert counter.count(pa.array(texts, pa.large_string())).tolist() == want
+
+    met, whole = [], counter._whole
+    monkeypatch.setattr(counter, "_whole", lambda new: met.extend(new) or whole(new))
+    counter.count(pa.array([" one  two", "one   two  ", "two▁▁one  two"] * 9, pa.large_string()))
+    assert len(met) == len(set(met)) and all(len(m.split()) <= 1 for m in met)
