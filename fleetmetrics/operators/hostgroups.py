@@ -103,6 +103,32 @@ def matched(facts: DataFrame, repl: DataFrame) -> DataFrame:
     return joined.select(*facts.columns, F.coalesce(F.col("_m_hit"), F.lit(False)).alias("matched"))
 
 
+def with_pair(facts: DataFrame, repl: DataFrame) -> DataFrame:
+    """Fact rows with the replication ``pair`` of their hostgroup in the map in force, or NULL.
+
+    Of several pairs that name the hostgroup, the one with the smallest writer counts.
+    """
+    ids = F.explode(F.array_distinct(F.array("writer_hostgroup", "reader_hostgroup"))).alias("hostgroup")
+    named = repl.select("instance", F.col("scrape_id").alias("valid_from"), ids, "writer_hostgroup", "reader_hostgroup")
+    pairs = named.groupBy("instance", "valid_from", "hostgroup").agg(
+        F.min(F.struct("writer_hostgroup", "reader_hostgroup")).alias("pair")
+    )
+    return _in_force(facts, repl, pairs).select(*facts.columns, F.col("_m_pair").alias("pair"))
+
+
+def with_role(facts: DataFrame, repl: DataFrame) -> DataFrame:
+    """Fact rows with the ``role`` of their hostgroup in the map in force.
+
+    ``writer`` or ``reader`` if the hostgroup occurs only as that; NULL if as both or not at all.
+    """
+    sides = F.posexplode(F.array("writer_hostgroup", "reader_hostgroup")).alias("side", "hostgroup")
+    named = repl.select("instance", F.col("scrape_id").alias("valid_from"), sides)
+    roles = named.groupBy("instance", "valid_from", "hostgroup").agg(
+        F.when(F.max("side") == 0, F.lit("writer")).when(F.min("side") == 1, F.lit("reader")).alias("role")
+    )
+    return _in_force(facts, repl, roles).select(*facts.columns, F.col("_m_role").alias("role"))
+
+
 def label_collisions(repl: DataFrame) -> DataFrame:
     """Labels borne by two or more map rows of one version (NULL comments never collide)."""
     return (
