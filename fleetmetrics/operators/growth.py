@@ -33,8 +33,3 @@ def digest_growths(digests: DataFrame, scrape_log: DataFrame) -> DataFrame:
         *DIGEST_ENTRY, "scrape_id", "digest_text",
         growth("count_star").alias("executions"), growth("sum_time").alias("time_us"),
     )
-
-
-def window_start(scrape_id: Column, width_ms: int) -> Column:
-    """``scrape_id`` rounded down to a multiple of ``width_ms``."""
-    return scrape_id - F.pmod(scrape_id, F.lit(width_ms))

@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmetrics.operators.cycles import window_start
 from fleetmetrics.schemas import LABELS, SAMPLES, SERIES
 
 # Default metric name prefix of every family.
@@ -132,6 +133,45 @@ def latest_gauges(samples: DataFrame) -> DataFrame:
     ).select(*SERIES, "value", "last_scrape_id")
 
 
+def values_per_cycle(samples: DataFrame) -> DataFrame:
+    """``SERIES, scrape_id, value``: the one value a series keeps from each cycle.
+
+    A later row of the cycle overwrites an earlier one, so the greatest ``row_seq`` counts.
+    """
+    return samples.groupBy(*SERIES, "scrape_id").agg(F.max_by("value", "row_seq").alias("value"))
+
+
+def _summary(count, low, high, total, last) -> list:
+    """Aggregates of a window: each is a function of partial results of its own kind."""
+    return [
+        F.sum(count).alias("samples"), F.min(low).alias("min_value"), F.max(high).alias("max_value"),
+        (F.sum(total) / F.sum(count)).alias("mean_value"),
+        F.max_by(last, "last_scrape_id").alias("last_value"), F.max("last_scrape_id").alias("last_scrape_id"),
+    ]
+
+
+def window_summaries(samples: DataFrame, window_ms: int) -> DataFrame:
+    """Each series reduced to one row per window of ``window_ms``.
+
+    Samples are dealt by series and window once; both aggregates then run where they are.
+    """
+    started = samples.withColumn("window_start", window_start(F.col("scrape_id"), window_ms))
+    dealt = started.repartition(*SERIES, "window_start")
+    once = dealt.groupBy(*SERIES, "window_start", F.col("scrape_id").alias("last_scrape_id")).agg(
+        F.max_by("value", "row_seq").alias("value")
+    )
+    value = F.col("value")
+    return once.groupBy(*SERIES, "window_start").agg(*_summary(F.lit(1), value, value, value, value))
+
+
+def merge_summaries(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The summaries of all cycles from those of two separate sets of cycles, in any order."""
+    both = earlier.unionByName(later)
+    total = F.col("mean_value") * F.col("samples")
+    merged = _summary(F.col("samples"), F.col("min_value"), F.col("max_value"), total, F.col("last_value"))
+    return both.groupBy(*SERIES, "window_start").agg(*merged)
+
+
 def family_of(metric_col, prefix: str = PREFIX):
     """'pool', 'digest' or 'up' for a metric name column."""
     pool = [f"{prefix}_{n}" for n, _, _ in POOL_FAMILIES]

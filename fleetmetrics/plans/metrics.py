@@ -7,10 +7,12 @@ from fleetmetrics.operators import cycles, exposition, metrics
 from fleetmetrics.operators.metrics import PREFIX
 from fleetmetrics.plans import digests, pool
 from fleetmetrics.schemas import CURRENT, DIGEST_GROUP, SAMPLES, SERIES
-from fleetmetrics.sources.sinks import write_ordered_text, write_table
+from fleetmetrics.sources.sinks import write_ordered_text, write_table, written
 from fleetmetrics.sources.tables import load_tables
 from fleetmetrics.sources.workdir import run_folder
 
+DOWNSAMPLED_MS = 300000
+
 
 def pool_samples(spark: SparkSession, root: str, prefix: str = PREFIX) -> DataFrame:
     """Eight samples per labelled pool report row."""
@@ -28,18 +30,39 @@ def health_samples(spark: SparkSession, root: str, prefix: str = PREFIX) -> Data
     return metrics.health_samples(load_tables(spark, root).scrape_log, prefix)
 
 
-def history_samples(t, prefix: str = PREFIX) -> DataFrame:
+def history_samples(t, prefix: str = PREFIX, names: list[str] | None = None) -> DataFrame:
     """Every sample of every completed stage, from bound tables ``t``.
 
     Each sample occurs once: pool samples are made distinct (a row matched twice
     under one label repeats them), top-query samples are one per cycle, rank and
     family, and up samples one per cycle, so the union needs no further shuffle.
+    With ``names``, only samples of these metrics; tables that none of them needs are not read.
     """
-    return metrics.union_samples(
-        metrics.pool_samples(pool.pool_report(t), prefix),
-        metrics.digest_samples(digests.published_top(t), prefix),
-        metrics.health_samples(t.scrape_log, prefix),
-    )
+    families = {
+        "pool": (metrics.POOL_FAMILIES, lambda: metrics.pool_samples(pool.pool_report(t), prefix)),
+        "digest": (metrics.DIGEST_FAMILIES, lambda: metrics.digest_samples(digests.published_top(t), prefix)),
+        "up": ([metrics.UP_FAMILY], lambda: metrics.health_samples(t.scrape_log, prefix)),
+    }
+    if names is None:
+        return metrics.union_samples(*(samples() for _, samples in families.values()))
+    needed = [samples() for members, samples in families.values() if {f"{prefix}_{m[0]}" for m in members} & set(names)]
+    return metrics.union_samples(*needed or [families["up"][1]()]).filter(F.col("metric").isin(list(names)))
+
+
+def downsampled_samples(
+    spark: SparkSession, root: str, prefix: str = PREFIX, window_ms: int = DOWNSAMPLED_MS, out: str | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """One row per series and time window: number, range, mean and last of its values.
+
+    Written as a table partitioned by instance; the written table is returned. With
+    ``earlier``, such a table made from other cycles, the two are merged, so a store grows by
+    its new cycles alone. A cycle must not be in both.
+    """
+    summaries = metrics.window_summaries(history_samples(load_tables(spark, root), prefix), window_ms)
+    if earlier is not None:
+        summaries = metrics.merge_summaries(earlier, summaries)
+    return written(summaries, out or run_folder(spark, "downsampled"))
 
 
 def _written(spark: SparkSession, df: DataFrame, out: str, schema) -> DataFrame:

@@ -9,6 +9,8 @@ from fleetmetrics.sources.sinks import write_table, written
 from fleetmetrics.sources.tables import load_tables, read_table
 from fleetmetrics.sources.workdir import run_folder
 
+PEAK_WINDOW_MS = 60000
+
 REPORT_COLUMNS = ["instance", "scrape_id", "row_seq", "hostgroup", "srv_host", "srv_port", "status", *POOL_COUNTERS]
 DECODE_ORDER = ["hostgroup", "srv_host", "srv_port", "status", *POOL_COUNTERS]
 
@@ -78,9 +80,7 @@ def validated_pool_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_report(t) -> DataFrame:
-    latest = cycles.latest_cycle(cycles.pool_cycles(t.scrape_log))
-    rows = cycles.distinct_pool_rows(cycles.gate(t.conn_pool, latest))
-    return report(rows, t.repl_hostgroups)
+    return report(cycles.latest_pool_rows(t.conn_pool, t.scrape_log), t.repl_hostgroups)
 
 
 def latest_pool_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -214,3 +214,28 @@ def backend_status_changes(spark: SparkSession, root: str) -> DataFrame:
     return stepped.filter(F.col("prev_scrape_id").isNotNull() & (F.col("status") != F.col("prev_status"))).select(
         *POOL_ENTRY, "prev_scrape_id", "scrape_id", "prev_status", "status"
     )
+
+
+def server_connection_peaks(spark: SparkSession, root: str, window_ms: int = PEAK_WINDOW_MS) -> DataFrame:
+    """The most connections that all proxies together held open to each database server.
+
+    Proxies report at different moments, so each gives its greatest number per window, and a
+    window's total adds these up. A cycle with an undecoded value doesn't count for its server.
+    """
+    t = load_tables(spark, root)
+    server = ["srv_host", "srv_port"]
+    open_now = F.col("ConnUsed") + F.col("ConnFree")
+    per_cycle = cycles.gated_pool_rows(t.conn_pool, t.scrape_log).groupBy(*SCOPE, *server).agg(
+        F.sum(open_now).alias("connections"), F.count_if(open_now.isNull()).alias("_unknown")
+    ).filter(F.col("_unknown") == 0)
+    per_proxy = per_cycle.groupBy(
+        *server, "instance", cycles.window_start(F.col("scrape_id"), window_ms).alias("window_start")
+    ).agg(F.max("connections").alias("connections"))
+    totals = per_proxy.groupBy(*server, "window_start").agg(
+        F.sum("connections").alias("connections"), F.count(F.lit(1)).alias("proxies")
+    )
+    # The greatest total, and of equal ones the earliest.
+    best = F.max(F.struct("connections", (-F.col("window_start")).alias("_start"), "proxies")).alias("b")
+    return totals.groupBy(*server).agg(best).select(
+        *server, "b.connections", (-F.col("b._start")).alias("window_start"), "b.proxies"
+    )

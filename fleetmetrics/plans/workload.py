@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetmetrics.functions.patterns import matches_any
 from fleetmetrics.operators import cycles, hostgroups
-from fleetmetrics.operators.growth import digest_growths, window_start
+from fleetmetrics.operators.cycles import window_start
+from fleetmetrics.operators.growth import digest_growths
 from fleetmetrics.plans.pool import backend_status_changes
 from fleetmetrics.schemas import POOL_ENTRY
 from fleetmetrics.sources.sinks import written
