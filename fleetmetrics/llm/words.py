@@ -37,15 +37,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = BATCH_BYT
     What a task holds is then bounded by ``size`` or one document, however Spark batches rows.
     """
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        ends = np.cumsum(lengths(texts(batch.column(column))))
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
-            yield batch.slice(start, end - start)
-            start = end
+        yield from cut(batch, lengths(texts(batch.column(column))), size)
+
+
+def cut(batch: pa.RecordBatch, sizes: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose ``sizes`` sum to ``size`` at most; a larger row comes alone."""
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def _offsets(column: pa.LargeStringArray) -> np.ndarray:
