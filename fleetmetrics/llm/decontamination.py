@@ -33,7 +33,7 @@ BLOCK = 64
 
 #: An index goes to every task, so it holds at most so many characters of item text. More
 #: items form more indexes, each of which meets all documents.
-INDEX_CHARS = 64_000_000
+INDEX_CHARS = 4_000_000
 
 
 def _split(column: pa.LargeStringArray) -> tuple[np.ndarray, pa.LargeStringArray]:
@@ -61,12 +61,14 @@ class ItemIndex:
     """Impact-ordered bounds and item-ordered postings of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str, str]]):
-        """``items``: id, question and answer. Items of fewer than two words are never found."""
+        """``items``: id, question and answer. Items without a word are never found."""
         self.items = items
         self.parts = [(_shingles(_words(q)), _shingles(_words(a))) for _, q, a in items]
         tokens = [_words(f"{q} {a}") for _, q, a in items]
         pieces = [(n, t[i : i + PIECE]) for n, t in enumerate(tokens) for i in range(0, len(t), PIECE)]
         self.item_of = [n for n, _ in pieces]
+        # A single word forms no pair, so items of one word are looked up as they are.
+        self.single = [(t[0], n) for n, t in enumerate(tokens) if len(t) == 1]
         known = sorted({w for t in tokens for w in t})
         number = {w: k for k, w in enumerate(known)}
         self.vocabulary = pa.array(known, pa.large_string())
@@ -134,6 +136,13 @@ class ItemIndex:
             out[at[found]] = place[found]
         return out
 
+    def _single_matches(self, starts: np.ndarray, flat: pa.LargeStringArray) -> Iterator[tuple[int, int, float, float, float]]:
+        """Texts that hold the word of an item of one word."""
+        for word, item in self.single:
+            at = np.flatnonzero(pc.equal(flat, pa.scalar(word, pa.large_string())).to_numpy(zero_copy_only=False))
+            for text in np.unique(np.searchsorted(starts, at, side="right") - 1).tolist():
+                yield text, item, 1.0, 1.0, 1.0
+
     def matches(self, column: pa.LargeStringArray) -> Iterator[tuple[int, int, float, float, float]]:
         """Text position, item position, score and overlaps of every contained item."""
         starts, flat = _split(column)
@@ -155,6 +164,7 @@ class ItemIndex:
                 for piece, score in self.search(own.tolist(), THRESHOLD - 1e-9).items():
                     key = (int(text_of[p]), self.item_of[piece])
                     best[key] = max(score, best.get(key, 0.0))
+        yield from self._single_matches(starts, flat)
         seen, shingles = None, set()
         for (text, item), score in sorted(best.items()):
             question, answer = self.parts[item]
@@ -193,7 +203,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``doc_id, item_id, score, question_overlap, answer_overlap``. Case, punctuation and
     line breaks don't matter. Null and empty texts contain nothing; repeated documents or
-    items give repeated rows.
+    items give repeated rows. An item of one word is contained wherever that word stands, so
+    leave such items out of ``benchmark`` if that is not wanted; one without any is never found.
     """
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     found = docs.sparkSession.createDataFrame([], schema)
@@ -214,7 +225,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that contain an item of the benchmark."""
+    """``docs`` without the rows that contain an item of the benchmark (see ``find_leaks``).
+
+    Null and empty texts stay, and so do repeated rows; all columns are kept as they are.
+    """
     for index in item_indexes(benchmark):
 
         def keep(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetmetrics.llm.columns import put_back, set_apart
 from fleetmetrics.sources.workdir import run_folder
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -174,10 +175,16 @@ def mix_sizes(docs: DataFrame, seed: int = SEED, **wanted) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, seed: int = SEED, **wanted) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it."""
-    beside, times = _with_times(docs, *plan_mix(docs, seed=seed, **wanted), seed)
-    repeated = beside.withColumn("_mix", F.explode(F.array_repeat(F.lit(0), times)))
-    return repeated.select(*(docs[c] for c in docs.columns))
+    """The rows of ``docs``, each as often as the mix takes it, in their own columns.
+
+    Null and empty texts have no words; they are taken as often as their source as a whole.
+    Rows with the same id and text are taken alike. A null source is a source of its own. An
+    empty table stays empty.
+    """
+    named = ["doc_id", "text", "source"]
+    apart = set_apart(docs, named)
+    beside, times = _with_times(apart, *plan_mix(apart, seed=seed, **wanted), seed)
+    return put_back(beside.withColumn("_mix", F.explode(F.array_repeat(F.lit(0), times))), docs, named)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ document. All of it is built-in Spark functions.
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
+
+# Python has no public access to parsed expressions; these modules may change with a release.
 from re import _constants as kinds
 from re import _parser as regex
 
@@ -50,6 +52,9 @@ ID_BLOCK = 1024
 #: Alternatives beyond this number are not spelled out.
 MOST_STRINGS = 64
 
+#: Lengths that are added up one after another, in texts with many matches.
+STRETCH = 256
+
 #: Marks the ends of matches while they are located; no rule matches it.
 MARK, OTHER_MARK = "\u0001", "\u0002"
 
@@ -148,6 +153,31 @@ def find_candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return spark.read.parquet(f"{folder}/candidates")
 
 
+def _running(sizes: Column) -> Column:
+    """The sum of all values before each one."""
+    start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("sums"))
+    return F.aggregate(
+        sizes, start,
+        lambda s, x: F.struct((s["total"] + x).alias("total"), F.array_append(s["sums"], s["total"]).alias("sums")),
+        lambda s: s["sums"],
+    )
+
+
+def _starts(sizes: Column) -> Column:
+    """As ``_running``, for long arrays: inside stretches, and over the sums of stretches.
+
+    Appending copies an array, so only short ones are built that way.
+    """
+    stretches = F.transform(
+        F.sequence(F.lit(1), F.size(sizes), F.lit(STRETCH)), lambda k: F.slice(sizes, k, F.lit(STRETCH))
+    )
+    return F.transform(F.array(stretches), lambda parts: F.flatten(F.zip_with(
+        F.transform(parts, _running),
+        _running(F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda a, b: a + b))),
+        lambda sums, before: F.transform(sums, lambda s: s + before),
+    )))[0]
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """``start, kind, end`` of the rule's matches, in code points, end exclusive."""
     marked = F.regexp_replace(F.replace(text, F.lit(MARK), F.lit(OTHER_MARK)), F.lit(rule.pattern), F.lit(f"{MARK}$0{MARK}"))
@@ -155,12 +185,12 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     located = F.transform(
         F.array(F.split(marked, MARK, -1)),
         lambda parts: F.transform(
-            F.array(F.transform(parts, lambda p: F.length(p))),
-            lambda sizes: F.filter(
+            F.array(_starts(F.transform(parts, lambda p: F.length(p)))),
+            lambda starts: F.filter(
                 F.transform(
                     F.sequence(F.lit(2), F.size(parts) - 1, F.lit(2)),
                     lambda k: F.struct(
-                        F.aggregate(F.slice(sizes, F.lit(1), k - 1), F.lit(0), lambda a, b: a + b).alias("start"),
+                        F.element_at(starts, k).alias("start"),
                         F.lit(order).alias("kind"), F.element_at(parts, k).alias("match"),
                     ),
                 ),

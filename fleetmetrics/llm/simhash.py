@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmetrics.llm import words
+from fleetmetrics.llm.columns import put_back, set_apart
 from fleetmetrics.operators.graph import connected_components
 from fleetmetrics.sources.workdir import run_folder
 
@@ -261,13 +262,25 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius:
 
 
 def keep_first_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, in its own columns."""
-    kept = group_near_duplicates(docs, shingle, radius).filter("is_first").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_hash")
-    ).distinct()
-    same = docs["doc_id"].eqNullSafe(kept["_kept_id"]) & (F.xxhash64(docs["text"]) == kept["_kept_hash"])
-    once = docs.join(kept, same, "left_semi")
-    return once.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    """``docs`` with one document of each near-duplicate group, in its own columns.
+
+    The kept one has the smallest id, and of several texts with that id the smallest hash;
+    where it is stored repeatedly, one row stays. Null and empty texts form a group like any
+    other, null ids come last, and an empty table stays empty. Whatever other columns hold
+    plays no part. Only the documents to remove are looked up, so the texts stay where they are
+    while Spark can send those to every task.
+    """
+    named = ["doc_id", "text"]
+    apart = set_apart(docs, named)
+    stored = f"{run_folder(docs.sparkSession, 'simhash')}/marked"
+    group_near_duplicates(apart, shingle, radius).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.first("is_first").alias("_first"), F.count("*").alias("_rows")
+    ).filter("NOT _first OR _rows > 1").select("_id", "_hash", "_first").write.parquet(stored)
+    marked = docs.sparkSession.read.parquet(stored)  # stored, so that the join knows how few they are
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    single = put_back(apart.join(marked, same, "left_anti"), docs, named)
+    repeated = apart.join(marked.filter("_first"), same).dropDuplicates(["doc_id", "_hash"])
+    return single.unionAll(put_back(repeated, docs, named))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

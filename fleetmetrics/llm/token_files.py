@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics.llm import words
-from fleetmetrics.llm.vocabulary import WordEncoder, tokenizer_file
+from fleetmetrics.llm.vocabulary import tokenizer_file, word_encoder
 from fleetmetrics.sources.workdir import run_folder
 
 FRAME_IDS = 1 << 18
@@ -128,7 +128,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
     files.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, number = word_encoder(tokenizer), TaskContext.get().partitionId()
         name, writer, offset = f"tokens-{number:06d}-{uuid.uuid4().hex}.zst", None, 0
         for batch in words.slices(batches, "text"):
             writer = writer or ShardWriter(folder, name)

@@ -8,6 +8,7 @@ result in flat arrays of bounded size, and maps the words of later batches onto
 import json
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,12 @@ class WordEncoder:
         return self._memo.ids[take], ends[starts]
 
 
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a file, kept with its words for all tasks of a Python worker."""
+    return WordEncoder(path)
+
+
 class PieceCounter:
     """Numbers of pieces of texts by a ``sentencepiece`` file, without begin or end marks.
 
