@@ -4,6 +4,9 @@ A stage takes the documents that the stage before kept and returns what it keeps
 one returns the index of the token files. Every stage is stored as Parquet in the session's
 shared folder and read again, so a lost executor never sets the pipeline back further than
 the stage it was in.
+
+All stages take null and empty texts, null ids, repeated rows and empty tables; the operator
+that a stage calls says what becomes of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
