@@ -12,6 +12,7 @@ is below the broadcast threshold and otherwise shuffles both sides on ``SCOPE``.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fleetmetrics.schemas import SCOPE
 
@@ -33,9 +34,19 @@ def all_stages_ok() -> Column:
     return pool_stage_ok() & is_true(F.col("digest_ok"))
 
 
+def _distinct(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One of the rows with equal ``key``, which are exact copies.
+
+    Text columns join the key: Spark hashes rows whose other columns are numbers, but sorts
+    them to pick a text.
+    """
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType) and f.name not in key]
+    return rows.dropDuplicates([*key, *texts])
+
+
 def distinct_cycles(scrape_log: DataFrame) -> DataFrame:
     """One outcome row per cycle; repeated log rows are exact copies."""
-    return scrape_log.dropDuplicates(SCOPE)
+    return _distinct(scrape_log, SCOPE)
 
 
 def pool_cycles(scrape_log: DataFrame) -> DataFrame:
@@ -69,11 +80,11 @@ def gate(rows: DataFrame, cycles: DataFrame) -> DataFrame:
 
 
 def distinct_pool_rows(pool: DataFrame) -> DataFrame:
-    return pool.dropDuplicates(POOL_ROW_KEY)
+    return _distinct(pool, POOL_ROW_KEY)
 
 
 def distinct_digest_rows(digests: DataFrame) -> DataFrame:
-    return digests.dropDuplicates(DIGEST_ROW_KEY)
+    return _distinct(digests, DIGEST_ROW_KEY)
 
 
 def gated_pool_rows(pool: DataFrame, scrape_log: DataFrame) -> DataFrame:

@@ -10,15 +10,18 @@ comment as label, or the hostgroup id as decimal text when the comment is NULL.
 fact can match several map rows, so labelled outputs can repeat; a fact that
 matches nothing keeps its id as text.
 
-The version in force is found by a binary search in the instance's sorted list of
-version numbers, one small row per instance. Facts then join the map on
-``(instance, version, hostgroup)``, so a fact never meets other versions, however
-many there are. Spark broadcasts both sides of the map while they are small.
+Jobs that know which cycles their facts come from (``cycles``, usually the outcome log) find
+the version in force once per cycle. Otherwise each fact finds it by a binary search in the
+instance's sorted list of version numbers, one small row per instance. Facts then join the
+map on ``(instance, version, hostgroup)``, so a fact never meets other versions, however many
+there are. Spark broadcasts both sides of the map while they are small.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmetrics.schemas import SCOPE
+
 
 def map_versions(repl: DataFrame) -> DataFrame:
     """``(instance, valid_from, valid_to)`` of each map version; ``valid_to`` NULL for the last."""
@@ -64,46 +67,63 @@ _VERSIONS_UP_TO = """aggregate(
 )"""
 
 
-def _in_force(facts: DataFrame, repl: DataFrame, labels: DataFrame) -> DataFrame:
-    """Facts beside the rows of ``labels`` for their hostgroup in the version in force."""
+def cycle_versions(cycles: DataFrame, repl: DataFrame) -> DataFrame:
+    """``instance, scrape_id, _version``: the map version in force at each of some cycles."""
+    changes = repl.select(*SCOPE, F.col("scrape_id").alias("_version")).distinct()
+    moments = cycles.select(*SCOPE).distinct().withColumn("_asked", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    known = F.last("_version", ignorenulls=True).over(Window.partitionBy("instance").orderBy("scrape_id"))
+    return moments.withColumn("_version", known).filter("_asked").drop("_asked")
+
+
+def _with_version(facts: DataFrame, repl: DataFrame, cycles: DataFrame | None) -> DataFrame:
+    """Facts with the ``_version`` in force, found once per cycle where ``cycles`` lists them all."""
+    if cycles is not None:
+        return facts.join(cycle_versions(cycles, repl), SCOPE, "left")
     versions = repl.groupBy(F.col("instance").alias("_v_instance")).agg(
         F.array_sort(F.collect_set("scrape_id")).alias("_versions")
     )
-    dated = facts.join(versions, facts["instance"] == versions["_v_instance"], "left").withColumn(
+    return facts.join(versions, facts["instance"] == versions["_v_instance"], "left").withColumn(
         "_version", F.expr(f"get(_versions, {_VERSIONS_UP_TO} - 1)")
     ).drop("_v_instance", "_versions")
+
+
+def _in_force(facts: DataFrame, repl: DataFrame, labels: DataFrame, cycles: DataFrame | None) -> DataFrame:
+    """Facts beside the rows of ``labels`` for their hostgroup in the version in force."""
+    dated = _with_version(facts, repl, cycles)
     m = labels.select(*[F.col(c).alias(f"_m_{c}") for c in labels.columns])
     same = (F.col("instance") == F.col("_m_instance")) & (F.col("hostgroup") == F.col("_m_hostgroup"))
     return dated.join(m, same & (F.col("_version") == F.col("_m_valid_from")), "left")
 
 
-def label_rows(facts: DataFrame, repl: DataFrame, label_col: str = "label") -> DataFrame:
+def label_rows(
+    facts: DataFrame, repl: DataFrame, label_col: str = "label", cycles: DataFrame | None = None
+) -> DataFrame:
     """Every fact row once per matching map row, with ``label_col`` added; unmatched rows once."""
-    joined = _in_force(facts, repl, map_row_labels(repl))
+    joined = _in_force(facts, repl, map_row_labels(repl), cycles)
     label = F.coalesce(F.col("_m_label"), F.col("hostgroup").cast("string"))
     return joined.select(*facts.columns, label.alias(label_col))
 
 
-def label_rows_weighted(facts: DataFrame, repl: DataFrame) -> DataFrame:
+def label_rows_weighted(facts: DataFrame, repl: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
     """Every fact row once per distinct label, with ``label`` and ``weight`` added.
 
     ``weight`` is how many map rows give the label (1 for an unmatched row), so sums
     over labelled rows are ``sum(value * weight)`` without repeating the rows.
     """
-    joined = _in_force(facts, repl, weighted_labels(repl))
+    joined = _in_force(facts, repl, weighted_labels(repl), cycles)
     label = F.coalesce(F.col("_m_label"), F.col("hostgroup").cast("string"))
     weight = F.coalesce(F.col("_m_weight"), F.lit(1)).cast("bigint")
     return joined.select(*facts.columns, label.alias("label"), weight.alias("weight"))
 
 
-def matched(facts: DataFrame, repl: DataFrame) -> DataFrame:
+def matched(facts: DataFrame, repl: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
     """Fact rows with a ``matched`` flag: whether the map in force names their hostgroup."""
     ids = map_row_labels(repl).select("instance", "valid_from", "hostgroup").distinct()
-    joined = _in_force(facts, repl, ids.withColumn("hit", F.lit(True)))
+    joined = _in_force(facts, repl, ids.withColumn("hit", F.lit(True)), cycles)
     return joined.select(*facts.columns, F.coalesce(F.col("_m_hit"), F.lit(False)).alias("matched"))
 
 
-def with_pair(facts: DataFrame, repl: DataFrame) -> DataFrame:
+def with_pair(facts: DataFrame, repl: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
     """Fact rows with the replication ``pair`` of their hostgroup in the map in force, or NULL.
 
     Of several pairs that name the hostgroup, the one with the smallest writer counts.
@@ -113,10 +133,10 @@ def with_pair(facts: DataFrame, repl: DataFrame) -> DataFrame:
     pairs = named.groupBy("instance", "valid_from", "hostgroup").agg(
         F.min(F.struct("writer_hostgroup", "reader_hostgroup")).alias("pair")
     )
-    return _in_force(facts, repl, pairs).select(*facts.columns, F.col("_m_pair").alias("pair"))
+    return _in_force(facts, repl, pairs, cycles).select(*facts.columns, F.col("_m_pair").alias("pair"))
 
 
-def with_role(facts: DataFrame, repl: DataFrame) -> DataFrame:
+def with_role(facts: DataFrame, repl: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
     """Fact rows with the ``role`` of their hostgroup in the map in force.
 
     ``writer`` or ``reader`` if the hostgroup occurs only as that; NULL if as both or not at all.
@@ -126,7 +146,7 @@ def with_role(facts: DataFrame, repl: DataFrame) -> DataFrame:
     roles = named.groupBy("instance", "valid_from", "hostgroup").agg(
         F.when(F.max("side") == 0, F.lit("writer")).when(F.min("side") == 1, F.lit("reader")).alias("role")
     )
-    return _in_force(facts, repl, roles).select(*facts.columns, F.col("_m_role").alias("role"))
+    return _in_force(facts, repl, roles, cycles).select(*facts.columns, F.col("_m_role").alias("role"))
 
 
 def label_collisions(repl: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def filter_digests(
 
 def _labelled_gated(t) -> DataFrame:
     rows = cycles.gated_digest_rows(t.query_digests, t.scrape_log)
-    return hostgroups.label_rows_weighted(rows, t.repl_hostgroups)
+    return hostgroups.label_rows_weighted(rows, t.repl_hostgroups, t.scrape_log)
 
 
 def digest_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def ranked_top_queries(t, k: int = TOP_K, by_member: bool = False, include=None,
     rows = cycles.gated_digest_rows(t.query_digests, t.scrape_log)
     if include is not None or exclude is not None:
         rows = digests.filter_digests(rows, list(include or []), list(exclude or []))
-    groups = digests.rollup(hostgroups.label_rows_weighted(rows, t.repl_hostgroups), with_sort_count=by_member)
+    groups = digests.rollup(hostgroups.label_rows_weighted(rows, t.repl_hostgroups, t.scrape_log), with_sort_count=by_member)
     if include is None and exclude is None:
         groups = digests.filter_by_config(groups, parse_config(t.exporter_config))
     return digests.top_k(groups, k, by="sort_count" if by_member else "count_star")
@@ -162,7 +162,7 @@ def digest_mean_time(spark: SparkSession, root: str) -> DataFrame:
     """Mean execution time per labelled group in each latest completed digest snapshot."""
     t = load_tables(spark, root)
     rows = cycles.latest_digest_rows(t.query_digests, t.scrape_log).filter(F.col("count_star").isNotNull())
-    lab = hostgroups.label_rows_weighted(rows, t.repl_hostgroups)
+    lab = hostgroups.label_rows_weighted(rows, t.repl_hostgroups, t.scrape_log)
     out = lab.groupBy(*SCOPE, F.col("label").alias("hostgroup"), "schemaname", "digest", "digest_text").agg(
         F.sum(F.col("count_star") * F.col("weight")).alias("executions"),
         F.sum(F.col("sum_time") * F.col("weight")).alias("total_time_us"),

@@ -1,6 +1,9 @@
 """Jobs over the connection-pool snapshots: the labelled report and its views."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics.operators import cycles, hostgroups
@@ -27,18 +30,22 @@ def label_pool_rows(spark: SparkSession, root: str) -> DataFrame:
     return hostgroups.label_rows(cycles.distinct_pool_rows(t.conn_pool), t.repl_hostgroups)
 
 
+def has_null(columns: list[str]) -> Column:
+    return reduce(or_, (F.col(c).isNull() for c in columns))
+
+
 def decodable(rows: DataFrame) -> DataFrame:
     return rows.filter(cycles.first_null_column(DECODE_ORDER).isNull())
 
 
-def report(rows: DataFrame, repl: DataFrame) -> DataFrame:
+def report(rows: DataFrame, t) -> DataFrame:
     """Gated, decodable pool rows with the hostgroup replaced by its label."""
-    labelled = hostgroups.label_rows(decodable(rows), repl, "_label")
+    labelled = hostgroups.label_rows(decodable(rows), t.repl_hostgroups, "_label", t.scrape_log)
     return labelled.withColumn("hostgroup", F.col("_label")).select(*REPORT_COLUMNS)
 
 
 def pool_report(t) -> DataFrame:
-    return report(cycles.gated_pool_rows(t.conn_pool, t.scrape_log), t.repl_hostgroups)
+    return report(cycles.gated_pool_rows(t.conn_pool, t.scrape_log), t)
 
 
 def pool_stats_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -55,10 +62,12 @@ def pool_stats_report(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def quarantined_report_rows(t) -> DataFrame:
-    """Gated pool rows the report sets aside, with the first NULL column in decode order."""
-    rows = cycles.gated_pool_rows(t.conn_pool, t.scrape_log)
-    bad = rows.withColumn("bad_column", cycles.first_null_column(DECODE_ORDER))
-    return bad.filter(F.col("bad_column").isNotNull())
+    """Gated pool rows the report sets aside, with the first NULL column in decode order.
+
+    Repeated rows are copies, so the few with a NULL are picked in the scan, before any shuffle.
+    """
+    bad = t.conn_pool.withColumn("bad_column", cycles.first_null_column(DECODE_ORDER)).filter(has_null(DECODE_ORDER))
+    return cycles.gated_pool_rows(bad, t.scrape_log)
 
 
 def quarantine_pool_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -80,7 +89,7 @@ def validated_pool_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_report(t) -> DataFrame:
-    return report(cycles.latest_pool_rows(t.conn_pool, t.scrape_log), t.repl_hostgroups)
+    return report(cycles.latest_pool_rows(t.conn_pool, t.scrape_log), t)
 
 
 def latest_pool_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +201,7 @@ def hostgroup_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Queries and bytes per label and completed pool cycle, from backend growth."""
     t = load_tables(spark, root)
     deltas = counter_deltas(cycles.gated_pool_rows(t.conn_pool, t.scrape_log))
-    lab = hostgroups.label_rows_weighted(deltas, t.repl_hostgroups)
+    lab = hostgroups.label_rows_weighted(deltas, t.repl_hostgroups, t.scrape_log)
     w = F.col("weight")
     return lab.groupBy(*SCOPE, F.col("label").alias("hostgroup")).agg(
         F.sum(w).alias("entries"),

@@ -37,7 +37,7 @@ def misrouted_queries(spark: SparkSession, root: str) -> DataFrame:
     shapes = rows.groupBy(*SCOPE, "hostgroup", "digest", "digest_text").agg(
         _executions(), F.sum("sum_time").alias("time_us")
     )
-    placed = hostgroups.with_role(shapes, t.repl_hostgroups).withColumn("_kind", statement_kind(F.col("digest_text")))
+    placed = hostgroups.with_role(shapes, t.repl_hostgroups, t.scrape_log).withColumn("_kind", statement_kind(F.col("digest_text")))
     problem = F.when((F.col("_kind") == "write") & (F.col("role") == "reader"), F.lit("write_on_reader")).when(
         (F.col("_kind") == "read") & (F.col("role") == "writer"), F.lit("read_on_writer")
     )

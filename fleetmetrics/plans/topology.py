@@ -24,8 +24,8 @@ def topology_changes(spark: SparkSession, root: str) -> DataFrame:
     return hostgroups.topology_changes(read_table(spark, root, "repl_hostgroups"))
 
 
-def _unmatched(rows: DataFrame, repl: DataFrame, source: str) -> DataFrame:
-    flagged = hostgroups.matched(rows.select("instance", "scrape_id", "hostgroup", "_row"), repl)
+def _unmatched(rows: DataFrame, t, source: str) -> DataFrame:
+    flagged = hostgroups.matched(rows.select("instance", "scrape_id", "hostgroup", "_row"), t.repl_hostgroups, t.scrape_log)
     return (
         flagged.filter(~F.col("matched"))
         .groupBy("instance", "hostgroup")
@@ -50,8 +50,8 @@ def unmatched_hostgroups(spark: SparkSession, root: str) -> DataFrame:
     digest_rows = cycles.gated_digest_rows(t.query_digests, t.scrape_log).withColumn(
         "_row", F.struct(*cycles.DIGEST_ROW_KEY)
     )
-    return _unmatched(pool_rows, t.repl_hostgroups, "conn_pool").unionByName(
-        _unmatched(digest_rows, t.repl_hostgroups, "query_digests")
+    return _unmatched(pool_rows, t, "conn_pool").unionByName(
+        _unmatched(digest_rows, t, "query_digests")
     )
 
 

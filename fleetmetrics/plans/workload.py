@@ -161,7 +161,7 @@ def routing_simulation(spark: SparkSession, root: str, rules=ROUTING_RULES) -> D
     ran = digest_growths(t.query_digests, t.scrape_log).groupBy(
         "instance", "scrape_id", "hostgroup", role.alias("role")
     ).agg(*sums)
-    paired = hostgroups.with_pair(ran, t.repl_hostgroups)
+    paired = hostgroups.with_pair(ran, t.repl_hostgroups, t.scrape_log)
     target = F.when(F.col("role") == "writer", F.col("pair.writer_hostgroup")).when(
         F.col("role") == "reader", F.col("pair.reader_hostgroup")
     )

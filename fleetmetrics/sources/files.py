@@ -56,7 +56,7 @@ def _reader(reader, schema: StructType, fmt: str, null_value: str = ""):
     raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
 
 
-def _by_header(spark: SparkSession, path: str) -> list[tuple[DataFrameReader, str | list[str]]]:
+def _by_header(spark: SparkSession, path: str | list[str]) -> list[tuple[DataFrameReader, str | list[str]]]:
     """Readers and files of each different CSV header under ``path``.
 
     Spark binds all files of one read by the first one's header, so each header needs
@@ -66,19 +66,22 @@ def _by_header(spark: SparkSession, path: str) -> list[tuple[DataFrameReader, st
     lines = spark.read.text(path).filter("_metadata.file_block_start = 0").select(
         F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")
     )
-    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
-    if headers.select("header").distinct().count() < 2:
-        return [(spark.read, path)]
-    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
-    is_pattern = any(ch in path for ch in "*?[{")
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).persist()  # a line per file
+    try:
+        if headers.select("header").distinct().count() < 2:
+            return [(spark.read, path)]
+        groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    finally:
+        headers.unpersist()
+    is_pattern = not isinstance(path, str) or any(ch in path for ch in "*?[{")
     reader = (lambda: spark.read) if is_pattern else (lambda: spark.read.option("basePath", path))
     return [(reader(), [unquote(file) for file in group.files]) for group in groups]
 
 
 def read_snapshots(
-    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", null_value: str = ""
+    spark: SparkSession, path: str | list[str], schema: StructType, fmt: str = "parquet", null_value: str = ""
 ) -> DataFrame:
-    """Batch read of ``path`` in ``fmt`` with the declared ``schema``.
+    """Batch read of ``path``, or of several, in ``fmt`` with the declared ``schema``.
 
     In CSV, ``null_value`` is the field text that stands for NULL. With the default
     empty text, an empty field, quoted or not, is NULL; producers that write empty
@@ -103,12 +106,21 @@ def _one_entry_glob(path: str) -> str:
     return f"{head}/{{{name}}}" if head else f"{{{name}}}"
 
 
+def file_stream(spark: SparkSession, path: str, **options) -> DataFrame:
+    """The paths of the files under ``path``, in the column ``path``, as they land; none is opened."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load(_one_entry_glob(path)).select("path")
+
+
 def read_snapshot_stream(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", **options
 ) -> DataFrame:
     """Streaming read of the files under ``path``; new files are picked up as they land.
 
-    CSV files of a stream must hold the declared columns in their order; others fail.
+    CSV files of a stream must hold the declared columns in their order; others fail. For files
+    with headers of their own, ``streaming.jobs.run_loading`` keeps a table up to date instead.
     """
     path = _one_entry_glob(path)
     reader = spark.readStream

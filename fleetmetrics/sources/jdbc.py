@@ -16,10 +16,12 @@ several drivers.
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmetrics import schemas
+from fleetmetrics.schemas import SCOPE
 from fleetmetrics.sources.sinks import write_table
 from fleetmetrics.sources.tables import table_path
 
@@ -66,6 +68,26 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def append_changed_map(pairs: DataFrame, history: str) -> bool:
+    """Append one instance's replication map as a new version if it differs from the last one.
+
+    ``pairs`` has a single ``instance`` and ``scrape_id``. Returns whether a version was added.
+    """
+    spark, path = pairs.sparkSession, table_path(history, "repl_hostgroups")
+    values = [c for c in pairs.columns if c not in SCOPE]
+    try:
+        stored = spark.read.schema(schemas.REPL_HOSTGROUPS).parquet(path).join(pairs.select("instance").distinct(), "instance", "left_semi")
+        newest = stored.agg(F.max("scrape_id")).first()[0]
+    except AnalysisException:
+        newest = None  # no map was ever stored
+    if newest is not None:
+        last = stored.filter(F.col("scrape_id") == newest).select(*values)
+        if last.exceptAll(pairs.select(*values)).isEmpty() and pairs.select(*values).exceptAll(last).isEmpty():
+            return False
+    write_table(pairs, path, mode="append")
+    return True
+
+
 def collect_cycle(spark: SparkSession, instance: str, url: str, history: str, **options) -> dict:
     """Run one collection cycle of one proxy and append its rows and outcome to ``history``.
 
@@ -88,8 +110,7 @@ def collect_cycle(spark: SparkSession, instance: str, url: str, history: str, **
                 write_table(_conform(rows, table), table_path(history, table), mode="append")
                 if table == "conn_pool":
                     hostgroups = jdbc_snapshot(spark, url, MAP_QUERY, instance, scrape_id, **options)
-                    write_table(_conform(hostgroups, "repl_hostgroups"), table_path(history, "repl_hostgroups"),
-                                mode="append")
+                    append_changed_map(_conform(hostgroups, "repl_hostgroups"), history)
             outcome[flag] = True
         except Exception as err:  # the stage failed: record it and skip the later stages
             outcome[flag] = False

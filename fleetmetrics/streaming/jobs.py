@@ -40,7 +40,7 @@ from fleetmetrics.operators.metrics import PREFIX
 from fleetmetrics.plans import config, digests, health, pool
 from fleetmetrics.plans.metrics import history_samples
 from fleetmetrics.schemas import SCOPE, SERIES
-from fleetmetrics.sources.files import read_snapshot_stream
+from fleetmetrics.sources.files import file_stream, read_snapshot_stream, read_snapshots
 from fleetmetrics.sources.sinks import write_ordered_text
 from fleetmetrics.sources.tables import load_tables, table_path
 
@@ -219,6 +219,28 @@ def compact_changes(spark: SparkSession, out: str, schema: StructType, key: list
     current.write.mode("overwrite").parquet(f"{_compacted_folder(out)}/upto={upto}")
 
 
+def run_loading(
+    spark: SparkSession, path: str, name: str, out: str, checkpoint: str, fmt: str = "csv", null_value: str = "",
+    once: bool = False, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append the typed rows of table ``name`` from every file that lands under ``path``.
+
+    The new files of a trigger are read as a batch, so each CSV file binds by its own header.
+    ``read_appended`` gives the table. A trigger that runs again replaces what it wrote.
+    """
+    schema = schemas.TABLES[name]
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    ensure_folder(spark, out, schema)
+
+    def handle(landed: DataFrame, batch_id: int) -> None:
+        files = [row.path for row in landed.collect()]  # names only, of this trigger's files
+        if files:
+            rows = read_snapshots(landed.sparkSession, files, schema, fmt, null_value)
+            rows.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+
+    return _start(file_stream(spark, path, **options).writeStream.foreachBatch(handle), checkpoint, once)
+
+
 def _outcomes(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
     return outcome_stream(spark, table_path(root, "scrape_log"), max_files_per_trigger=max_files_per_trigger)
 

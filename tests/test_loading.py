@@ -4,6 +4,8 @@ import pytest
 
 from fleetmetrics.plans import loading
 from fleetmetrics.schemas import TABLES
+from fleetmetrics.sources.jdbc import append_changed_map
+from fleetmetrics.streaming import jobs
 from tests.comparing import rows_of
 
 
@@ -43,5 +45,32 @@ def test_each_file_binds_by_its_own_header(spark, scratch):
     for name, text in files.items():
         with open(f"{scratch}/{name}.csv", "w") as f:
             f.write(text)
+    want = [("p1", 1, True, True, False, ""), ("p2", 2, True, False, True, None)]
     got = loading.load_scrape_log(spark, "", "csv", path=scratch, out=f"{scratch}-loaded", null_value="\\N").orderBy("scrape_id")
-    assert [tuple(r)[:6] for r in got.collect()] == [("p1", 1, True, True, False, ""), ("p2", 2, True, False, True, None)]
+    assert [tuple(r)[:6] for r in got.collect()] == want
+
+    def stream():
+        query = jobs.run_loading(spark, scratch, "scrape_log", f"{scratch}-out", f"{scratch}-state", null_value="\\N", once=True)
+        query.awaitTermination()
+        rows = jobs.read_appended(spark, f"{scratch}-out", TABLES["scrape_log"]).orderBy("scrape_id")
+        return [tuple(r)[:6] for r in rows.collect()]
+
+    assert stream() == want
+    with open(f"{scratch}/later.csv", "w") as f:
+        f.write("scrape_id,connect_ok,instance\n3,false,p3\n")
+    assert stream() == [*want, ("p3", 3, False, None, None, None)]
+
+
+def test_a_map_is_stored_again_only_when_it_changed(spark, scratch):
+    def read(scrape_id, *pairs, instance="p"):
+        rows = [(instance, scrape_id, w, r, "read_only", c) for w, r, c in pairs]
+        return append_changed_map(spark.createDataFrame(rows, TABLES["repl_hostgroups"]), scratch)
+
+    assert read(1, (1, 2, "a"), (3, 4, None))
+    assert not read(2, (3, 4, None), (1, 2, "a"))
+    assert read(2, (3, 4, None), instance="q")
+    assert read(3, (1, 2, "a"))
+    assert not read(4, (1, 2, "a"))
+    assert read(5, (1, 2, "a"), (1, 2, "a"))
+    stored = spark.read.parquet(f"{scratch}/repl_hostgroups.parquet").select("instance", "scrape_id").distinct()
+    assert sorted(map(tuple, stored.collect())) == [("p", 1), ("p", 3), ("p", 5), ("q", 2)]
