@@ -22,10 +22,13 @@ SCALE = 1024
 NEIGHBOURS = 10
 
 SHARD_ROWS = 4096
-QUERY_BLOCK = 512
+QUERY_BLOCK = 2048
 PAGE = 64
 FAN_OUT = 16
 
+#: The score of a place that no vector takes.
+NOTHING = -np.inf
+
 
 class MetricTree:
     """Arrays of pages and of the vectors below them; a page without children holds vectors."""
@@ -90,37 +93,60 @@ class MetricTree:
         with np.load(io.BytesIO(data), allow_pickle=False) as stored:
             return cls(**{f: stored[f] for f in cls.FIELDS})
 
-    def search(self, query: np.ndarray, own_id: int, count: int) -> list[tuple[int, int]]:
-        """The ``count`` largest ``(score, vec_id)`` but for ``own_id``, ties to smaller ids."""
-        lifted = np.append(query, 0.0)
-        base = float(query @ query) + float(self.level)
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the ``count`` largest products of each query, ties to smaller ids.
+
+        A row of ``queries`` skips the vectors with its own id; missing results have the score
+        ``NOTHING``. The queries go through the tree together: the page that is most promising
+        for any of them comes first, and meets those it can still help.
+        """
+        squares = (queries**2).sum(axis=1)
+        base = squares + float(self.level)
         slack = 1e-6 * (1.0 + np.sqrt(base))
-        best: list[tuple[int, int]] = []
-        reach = np.inf
-        start = float(np.sqrt(((self.centres[0] - lifted) ** 2).sum()))
-        heap = [(max(0.0, start - self.radii[0]), 0, start)]
-        while heap and heap[0][0] <= reach + slack:
-            _, at, distance = heapq.heappop(heap)
+        scores = np.full((len(queries), count), NOTHING)
+        ids = np.full((len(queries), count), np.iinfo(np.int64).max)
+        reach = np.full(len(queries), np.inf)
+
+        def away(centres: np.ndarray, asking: np.ndarray) -> np.ndarray:
+            """Distances of some queries from some centres; queries have no lifted component."""
+            products = queries[asking] @ centres[:, :-1].T
+            return np.sqrt(np.maximum(0.0, squares[asking, None] + (centres**2).sum(axis=1) - 2 * products))
+
+        everyone = np.arange(len(queries))
+        heap = [(0.0, 0, everyone, away(self.centres[:1], everyone)[:, 0])]
+        while heap:
+            _, at, asking, distance = heapq.heappop(heap)
+            live = distance - self.radii[at] <= (reach + slack)[asking]
+            asking, distance = asking[live], distance[live]
+            if not len(asking):
+                continue
             part = slice(self.first[at], self.last[at])
+            within = (reach + slack)[asking, None]
             if not self.leaf[at]:
-                near = np.flatnonzero(np.abs(distance - self.to_parent[part]) - self.radii[part] <= reach + slack) + part.start
-                away = np.sqrt(((self.centres[near] - lifted) ** 2).sum(axis=1))
-                for child, d in zip(near.tolist(), away.tolist(), strict=True):
-                    bound = max(0.0, d - self.radii[child])
-                    if bound <= reach + slack:
-                        heapq.heappush(heap, (bound, child, d))
+                hopeful = np.abs(distance[:, None] - self.to_parent[part]) - self.radii[part] <= within
+                near = np.flatnonzero(hopeful.any(axis=0))
+                distances = away(self.centres[part][near], asking)
+                for k, child in enumerate((near + part.start).tolist()):
+                    chosen = hopeful[:, near[k]]
+                    if chosen.any():
+                        bound = float((distances[chosen, k] - self.radii[child]).min())
+                        heapq.heappush(heap, (bound, child, asking[chosen], distances[chosen, k]))
                 continue
-            near = np.flatnonzero(np.abs(distance - self.to_centre[part]) <= reach + slack) + part.start
-            near = near[self.ids[near] != own_id]
-            scores = self.vectors[near] @ query
-            if len(best) == count:
-                near, scores = near[scores >= best[-1][0]], scores[scores >= best[-1][0]]
-            if len(near):
-                best += [(int(s), int(i)) for s, i in zip(scores, self.ids[near], strict=True)]
-                best = sorted(best, key=lambda b: (-b[0], b[1]))[:count]
-                if len(best) == count:
-                    reach = np.sqrt(max(0.0, base - 2 * best[-1][0]))
-        return best
+            near = np.flatnonzero((np.abs(distance[:, None] - self.to_centre[part]) <= within).any(axis=0)) + part.start
+            found = queries[asking] @ self.vectors[near].T
+            found[own_ids[asking, None] == self.ids[near]] = NOTHING
+            better = (found >= scores[asking, -1:]).any(axis=1)
+            asking, found = asking[better], found[better]
+            # By id first, so that the stable order by score leaves ties to smaller ids.
+            all_ids = np.concatenate([ids[asking], np.broadcast_to(self.ids[near], found.shape)], axis=1)
+            all_scores = np.concatenate([scores[asking], found], axis=1)
+            order = np.argsort(all_ids, axis=1, kind="stable")
+            order = np.take_along_axis(order, np.argsort(-np.take_along_axis(all_scores, order, axis=1), axis=1, kind="stable"), axis=1)[:, :count]
+            scores[asking] = np.take_along_axis(all_scores, order, axis=1)
+            ids[asking] = np.take_along_axis(all_ids, order, axis=1)
+            full = asking[scores[asking, -1] > NOTHING]
+            reach[full] = np.sqrt(np.maximum(0.0, base[full] - 2 * scores[full, -1]))
+        return scores, ids
 
 
 def whole_vectors(rows: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -154,7 +180,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, count: int = NEIGHB
     trees = vectors.withColumn("shard", shard).groupBy("size", "shard").applyInPandas(build, "size int, shard int, tree binary")
     once = queries.dropDuplicates(["vec_id", "vector"])
     asked = once.groupBy("size", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
+        F.collect_list(F.struct("vec_id", "vector", F.xxhash64("vector").alias("query"))).alias("queries")
     )
     # Every block of queries goes to every shard.
     sent = asked.select("size", "queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
@@ -164,12 +190,13 @@ def largest_products(vectors: DataFrame, queries: DataFrame, count: int = NEIGHB
         for batch in batches:
             for row in range(batch.num_rows):
                 tree = MetricTree.load(batch.column("tree")[row].as_py())
-                rows = []
-                for query in batch.column("queries")[row].as_py():
-                    found = tree.search(np.array(query["vector"]), query["vec_id"], count)
-                    rows += [(query["vec_id"], hash(tuple(query["vector"])), i, s) for s, i in found]
-                columns = zip(*rows, strict=True) if rows else [()] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "query", "vec_id", "score"])
+                asked = batch.column("queries").slice(row, 1).flatten()
+                own_ids, vectors = asked.field("vec_id").to_numpy(), asked.field("vector")
+                queries = vectors.flatten().to_numpy().reshape(len(asked), tree.vectors.shape[1])
+                scores, ids = tree.search(queries, own_ids, count)
+                at, place = np.nonzero(scores > NOTHING)
+                columns = own_ids[at], asked.field("query").to_numpy()[at], ids[at, place], scores[at, place].astype(np.int64)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "query", "vec_id", "score"])
 
     found = met.mapInArrow(search, "query_id long, query long, vec_id long, score long")
     ordered = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")

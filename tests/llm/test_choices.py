@@ -67,7 +67,7 @@ def test_search_finds_the_largest_products(spark):
     centres = random_.normal(0, 1, (6, 8))
     vectors = [(int(k), [float(x) for x in centres[k % 6] + random_.normal(0, 0.2, 8)]) for k in range(6000)]
     vectors += [(k, vectors[7][1]) for k in range(6000, 6400)]  # ties
-    odd = [(7000, None), (7100, [1.0, None] * 4), (7200, [float("nan")] * 8), (7300, [float("inf")] * 8), (None, [1.0] * 8), (7400, [2.0] * 3)]
+    odd = [(7000, None), (7100, [1.0, None] * 4), (7200, [float("nan")] * 8), (7300, [float("inf")] * 8), (None, [1.0] * 8), (7400, [2.0] * 3), (7500, []), (7600, [])]
     rows = spark.createDataFrame([(*v, "x") for v in vectors + odd], "vec_id long, embedding array<float>, size string")
     whole = metric_search.whole_vectors(rows)
     got = {tuple(r) for r in metric_search.largest_products(whole, whole.filter("vec_id % 100 = 0")).collect()}
@@ -79,7 +79,7 @@ def test_search_finds_the_largest_products(spark):
         scores[k] = -(1 << 60)
         best = np.lexsort((ids, -scores))[:10]
         want |= {(k, n, int(ids[b]), int(scores[b])) for n, b in enumerate(best, 1)}
-    assert got == want
+    assert got == want | {(7500, 1, 7600, 0), (7600, 1, 7500, 0)}
     assert metric_search.largest_products(whole.limit(0), whole.limit(0)).count() == 0
 
 
