@@ -32,6 +32,8 @@ SCALE = 2_000_000
 
 #: Suffixes that one task sorts, about.
 TASK_ROWS = 1 << 20
+#: Values to deal suffixes by, for each task: enough to fill the tasks evenly.
+ROUTES = 16
 #: Leading words are told apart by so many hashes when common ones are looked for.
 HEADS = 1 << 16
 #: Bits of the filter that lets frequent words pass, in chunks of Spark's bitmap functions.
@@ -133,11 +135,12 @@ def _filter_of(frequent: DataFrame) -> np.ndarray:
     return out
 
 
-def suffixes(docs: DataFrame, passing: np.ndarray, common: set[int]) -> DataFrame:
+def suffixes(docs: DataFrame, passing: np.ndarray, common: set[int], routes: int) -> DataFrame:
     """``lang, suffix, whole_from, route, n``: the suffixes to sort, counted within batches.
 
-    They end before the first word that is not ``passing``. ``route`` is a hash of the leading
-    words that bring a suffix together with others: two, or more where these are ``common``.
+    They end before the first word that is not ``passing``. ``route``, below ``routes``, is a
+    hash of the leading words that bring a suffix together with others: two, or more where
+    these are ``common``. Suffixes that start alike leave a batch together, which packs well.
     Phrases of at least ``whole_from`` words are then complete where they are. The shorter ones
     of a suffix dealt out further come as rows of their own.
     """
@@ -172,14 +175,14 @@ def suffixes(docs: DataFrame, passing: np.ndarray, common: set[int]) -> DataFram
             route = np.choose(start - 2, [h[row] for h in heads[1:]]).view(np.int64)
             table = pa.table({"lang": found.lang[row], "suffix": text, "whole_from": start.astype(np.int32), "route": route})
             counted = table.group_by(["lang", "suffix", "whole_from", "route"], use_threads=False).aggregate([([], "count_all")])
-            counted = counted.combine_chunks()
+            counted = counted.take(np.argsort(counted["route"].to_numpy())).combine_chunks()
             for part in counted.to_batches():
                 yield pa.RecordBatch.from_arrays([
                     found.langs.take(part.column("lang")), part.column("suffix").cast(pa.string()), part.column("whole_from"),
-                    part.column("route"), part.column("count_all"),
+                    pa.array((part.column("route").to_numpy().view(np.uint64) % np.uint64(routes)).astype(np.int32)), part.column("count_all"),
                 ], ["lang", "suffix", "whole_from", "route", "n"])
 
-    return docs.select("lang", "text").mapInArrow(cut, "lang string, suffix string, whole_from int, route long, n long")
+    return docs.select("lang", "text").mapInArrow(cut, "lang string, suffix string, whole_from int, route int, n long")
 
 
 def frequent_prefixes(keys: list[np.ndarray], counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -293,7 +296,7 @@ def find_collocations(docs: DataFrame, least: int = LEAST, most: int = MOST) ->
     frequent = counted.filter(F.col("n") >= least)
     # No more heads than tasks can be this common, but for those that share a hash.
     common = {r.head for r in tallies.filter((F.col("head").isNotNull()) & (F.col("n") > TASK_ROWS)).select("head").collect()}
-    routed = suffixes(docs, _filter_of(frequent), common)
+    routed = suffixes(docs, _filter_of(frequent), common, min(ROUTES * tasks, 1 << 30))
     single = frequent.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), F.col("n").alias("f"))
     count_phrases(routed, tasks, least).unionByName(single).write.parquet(f"{folder}/counts")
     scored = score_phrases(spark.read.parquet(f"{folder}/counts"))
