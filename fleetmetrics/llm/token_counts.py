@@ -19,7 +19,7 @@ def count_tokens(docs: DataFrame, model: str, limit: int = CONTEXT_LIMIT) -> Dat
 
     Tokens are those of the ``sentencepiece`` file ``model``, readable on every executor.
     Each task counts the pieces of a distinct word once and sums the counts over the words
-    of each document; ids are never built and nothing is shuffled. A null or empty text has
+    of each document; no document's ids are built and nothing is shuffled. A null or empty text has
     no tokens, repeated documents give repeated rows, and other columns are ignored.
     """
 
