@@ -10,12 +10,16 @@ cycle). Gating is a left-semi join on ``SCOPE``; Spark broadcasts the log while
 is below the broadcast threshold and otherwise shuffles both sides on ``SCOPE``.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fleetmetrics.schemas import SCOPE
 
+HOUR_MS = 3_600_000
+
 # Columns that identify a row; rows equal in them are exact copies of each other.
 POOL_ROW_KEY = [*SCOPE, "hostgroup", "srv_host", "srv_port"]
 DIGEST_ROW_KEY = [*SCOPE, "hostgroup", "schemaname", "username", "digest"]
@@ -105,6 +109,20 @@ def within_range(rows: DataFrame, cycles: DataFrame) -> DataFrame:
     return rows.filter(F.col("scrape_id").between(*cycles.agg(F.min("scrape_id"), F.max("scrape_id")).first()))
 
 
+def cycle_spans(cycles: DataFrame, most: int = 16) -> list[tuple[int, int]]:
+    """At most ``most`` ranges of ``scrape_id`` that hold all ``cycles``, apart by over an hour.
+
+    A cycle that comes hours late gets a range of its own instead of widening that of the
+    others. One row per hour with cycles reaches the driver.
+    """
+    hour = F.floor(F.col("scrape_id") / HOUR_MS)
+    hours = cycles.groupBy(hour).agg(F.min("scrape_id").alias("low"), F.max("scrape_id").alias("high")).collect()
+    hours = sorted((row.low, row.high) for row in hours if row.low is not None)
+    gaps = [(low - high, at) for at, ((_, high), (low, _)) in enumerate(pairwise(hours), 1) if low - high > HOUR_MS]
+    cuts = [0, *sorted(at for _, at in sorted(gaps, reverse=True)[: most - 1]), len(hours)]
+    return [(hours[first][0], hours[last - 1][1]) for first, last in pairwise(cuts) if last > first]
+
+
 def _gate_latest(rows: DataFrame, completed: DataFrame) -> DataFrame:
     latest = latest_cycle(completed)
     return gate(within_range(rows, latest), latest)

@@ -3,9 +3,9 @@
 One collection cycle of one proxy opens its admin interface, reads the pool
 statistics, the digest statistics and the replication-hostgroup map, tags every
 row with ``instance`` and ``scrape_id`` and appends it to the history folder in
-the layout the jobs read (``<table>.parquet``, partitioned by instance). The
-outcome of each stage goes to ``scrape_log``: a failed stage stops the cycle, and
-its error text is kept.
+the layout the jobs read (``<table>.parquet``, partitioned by instance, and the
+two snapshot tables by day before that). The outcome of each stage goes to
+``scrape_log``: a failed stage stops the cycle, and its error text is kept.
 
 A snapshot has a few rows per backend entry or query shape, so each table is read
 in one JDBC partition, which also keeps the rows in result order for ``row_seq``.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetmetrics import schemas
 from fleetmetrics.schemas import SCOPE
 from fleetmetrics.sources.sinks import write_table
-from fleetmetrics.sources.tables import table_path
+from fleetmetrics.sources.tables import append_by_day, table_path
 
 # The admin statements of one cycle; the columns are those of the snapshot tables.
 POOL_QUERY = (
@@ -107,7 +107,7 @@ def collect_cycle(spark: SparkSession, instance: str, url: str, history: str, **
             if table is None:
                 rows.count()
             else:
-                write_table(_conform(rows, table), table_path(history, table), mode="append")
+                append_by_day(_conform(rows, table), history, table)
                 if table == "conn_pool":
                     hostgroups = jdbc_snapshot(spark, url, MAP_QUERY, instance, scrape_id, **options)
                     append_changed_map(_conform(hostgroups, "repl_hostgroups"), history)

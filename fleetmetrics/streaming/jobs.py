@@ -5,10 +5,10 @@ outcome row that arrives hours late is still handled. Each micro-batch is a set
 of finished cycles; the batch jobs of ``fleetmetrics.plans`` then run on exactly
 those cycles, with the snapshot tables read as stored:
 
-* the snapshot scans are narrowed to the batch's ``scrape_id`` range, a filter
-  the Parquet reader pushes down to row groups and partitions, and then gated to
-  the batch's cycles by a semi-join, so a micro-batch reads its own cycles and
-  not the whole history;
+* the snapshot scans are narrowed to the batch's ``scrape_id`` ranges, a filter
+  the Parquet reader pushes down to row groups, and then gated to the batch's
+  cycles by a semi-join; of tables divided by day, only the batch's own days are
+  listed. So a micro-batch reads its own cycles and not the whole history;
 * the replication map and the exporter settings are read whole: the map version
   in force for a cycle can be older than any cycle of the batch.
 
@@ -26,8 +26,6 @@ state holds one small key per cycle (a proxy adds about ten thousand a day), not
 per snapshot row; on a large fleet run it on the RocksDB state store.
 """
 
-from dataclasses import replace
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +34,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetmetrics import schemas
 from fleetmetrics.operators import exposition, metrics
+from fleetmetrics.operators.cycles import cycle_spans
 from fleetmetrics.operators.metrics import PREFIX
 from fleetmetrics.plans import config, digests, health, pool
 from fleetmetrics.plans.metrics import history_samples
 from fleetmetrics.schemas import SCOPE, SERIES
 from fleetmetrics.sources.files import file_stream, read_snapshot_stream, read_snapshots
 from fleetmetrics.sources.sinks import write_ordered_text
-from fleetmetrics.sources.tables import load_tables, table_path
+from fleetmetrics.sources.tables import Tables, read_spans, read_table, table_path
 
 # The exporter's cycle: a trigger every 9 seconds of processing time when live.
 TRIGGER_SECONDS = 9
@@ -84,22 +83,21 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def batch_tables(root: str, outcomes: DataFrame):
+def batch_tables(root: str, outcomes: DataFrame) -> Tables | None:
     """The stored tables with ``scrape_log`` replaced by one micro-batch of outcome rows.
 
-    Snapshot scans keep only the batch's ``scrape_id`` range; the bounds are one
-    aggregate row. Returns None for an empty batch.
+    Snapshot scans keep only the ``scrape_id`` ranges of the batch's cycles. Returns None for
+    an empty batch.
     """
-    lo, hi = outcomes.agg(F.min("scrape_id"), F.max("scrape_id")).first()
-    if lo is None:
+    spark, spans = outcomes.sparkSession, cycle_spans(outcomes)
+    if not spans:
         return None
-    t = load_tables(outcomes.sparkSession, root)
-    within = F.col("scrape_id").between(lo, hi)
-    return replace(
-        t,
+    return Tables(
         scrape_log=outcomes,
-        conn_pool=t.conn_pool.filter(within),
-        query_digests=t.query_digests.filter(within),
+        conn_pool=read_spans(spark, root, "conn_pool", spans),
+        query_digests=read_spans(spark, root, "query_digests", spans),
+        repl_hostgroups=read_table(spark, root, "repl_hostgroups"),
+        exporter_config=read_table(spark, root, "exporter_config"),
     )
 
 

@@ -8,14 +8,17 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from fleetmetrics.operators.cycles import cycle_spans
 from fleetmetrics.plans import digests, health, metrics, pool
 from fleetmetrics.plans import streams as stream_jobs
 from fleetmetrics.schemas import CURRENT, SAMPLES, SERIES, TABLES
+from fleetmetrics.sources.tables import append_by_day, read_spans, read_table
 from fleetmetrics.streaming import jobs
 from tests.comparing import rows_of
+from tests.histories import backend, cycles, stored
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture()
 def split_history(spark, data_dir, tmp_path_factory):
     """A copy of the smallest history whose outcome log is delivered in two files.
 
@@ -91,6 +94,47 @@ def test_instance_health_counts_each_cycle_once(spark, split_history, tmp_path,
     assert os.path.isdir(f"{out}/h-compacted") == bool(compact_every)
 
 
+def test_batches_read_only_the_days_of_their_cycles(spark, tmp_path):
+    day, hour = 86_400_000, 3_600_000
+    old, new = [5 * day + 7], [9 * day - 2, 9 * day + 1, 9 * day + hour]
+    between = [5 * day + 2 * hour, 7 * day, 9 * day + 3 * hour]
+    plain = stored(spark, str(tmp_path / "plain"), scrape_log=cycles(*old, *between, *new), conn_pool=[backend(i, "ONLINE") for i in old + between + new])
+    divided = str(tmp_path / "divided")
+    for name in ("conn_pool", "query_digests"):
+        append_by_day(read_table(spark, plain, name), divided, name)
+    for name in ("repl_hostgroups", "exporter_config"):
+        shutil.copytree(f"{plain}/{name}.parquet", f"{divided}/{name}.parquet")
+    outcomes = read_table(spark, plain, "scrape_log").filter(F.col("scrape_id").isin(old + new))
+    assert cycle_spans(outcomes) == [(old[0], old[0]), (new[0], new[-1])]
+    assert cycle_spans(outcomes, most=1) == [(old[0], new[-1])]
+    for root in (plain, divided):
+        rows = jobs.batch_tables(root, outcomes).conn_pool
+        assert rows.columns == TABLES["conn_pool"].fieldNames()
+        assert sorted(r.scrape_id for r in rows.collect()) == sorted(old + new)
+    days = {file.split("/day=")[1][:10] for file in rows.inputFiles()}
+    assert days == {"1970-01-06", "1970-01-09", "1970-01-10"}
+    assert read_table(spark, divided, "conn_pool").count() == 7
+    # A day without snapshots.
+    assert read_spans(spark, divided, "conn_pool", [(2 * day, 2 * day + 5)]).isEmpty()
+    assert jobs.batch_tables(divided, outcomes.limit(0)) is None
+
+
+def test_up_samples_equal_the_batch_job(spark, data_dir):
+    got, want = stream_jobs.stream_health_samples(spark, f"{data_dir}/odd"), metrics.health_samples(spark, f"{data_dir}/odd")
+    assert rows_of(got, want.columns) == rows_of(want, want.columns)
+
+
+def test_exporter_goes_on_where_it_stopped(spark, split_history, tmp_path):
+    root, deliver = split_history
+    for part in ("first", "second"):
+        deliver(part)
+        lines = stream_jobs.fleet_exporter_run(spark, root, out=str(tmp_path))
+        want = metrics.exposition_export(spark, root)
+        assert rows_of(lines, want.columns) == rows_of(want, want.columns)
+    exported = spark.read.text(f"{tmp_path}/exposition").select("instance", F.col("value").alias("line"))
+    assert rows_of(exported, ["instance", "line"]) == rows_of(want, ["instance", "line"])
+
+
 def test_exporter_run_export_matches_batch_export(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     got = stream_jobs.fleet_exporter_run(spark, root)
