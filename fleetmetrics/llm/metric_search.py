@@ -2,10 +2,14 @@
 
 With one more component that lifts all vectors to the same length, the largest inner product
 belongs to the nearest vector, so a metric tree can search for it. Vectors are dealt into
-shards; each shard is a tree of pages. A page knows its centre, its covering radius and its
-distance to the centre above. A search opens the most promising page first, and the triangle
-inequality on those stored distances rules out pages and vectors before their own distance
-is computed. Blocks of queries meet every shard, and the best of all shards remain.
+regions by their nearest pivot, and large regions into several trees of pages. A page knows
+its centre, its covering radius and its distance to the centre above. A search opens the most
+promising page first, and the triangle inequality on those stored distances rules out pages
+and vectors before their own distance is computed.
+
+A query first meets one tree of its own region. The products found there bound what it still
+needs, and it goes on only to regions whose radius allows as much. On clustered vectors that
+spares most regions; vectors without any clusters are all compared.
 """
 
 import heapq
@@ -15,14 +19,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetmetrics.sources.workdir import run_folder
+
 SCALE = 1024
 NEIGHBOURS = 10
 
-SHARD_ROWS = 4096
+#: A tree holds about so many vectors, and meets about so many queries at once.
+TREE_ROWS = 4096
 QUERY_BLOCK = 2048
+#: There is a region for every ``TREE_ROWS`` vectors, but at most so many, as all tasks know the pivots.
+PIVOTS = 1024
 PAGE = 64
 FAN_OUT = 16
 
@@ -93,11 +102,11 @@ class MetricTree:
         with np.load(io.BytesIO(data), allow_pickle=False) as stored:
             return cls(**{f: stored[f] for f in cls.FIELDS})
 
-    def search(self, queries: np.ndarray, own_ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, least: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Scores and ids of the ``count`` largest products of each query, ties to smaller ids.
 
         A row of ``queries`` skips the vectors with its own id; missing results have the score
-        ``NOTHING``. The queries go through the tree together: the page that is most promising
+        ``NOTHING``. Products below ``least``, one number per query, may be missing. The queries go through the tree together: the page that is most promising
         for any of them comes first, and meets those it can still help.
         """
         squares = (queries**2).sum(axis=1)
@@ -105,7 +114,7 @@ class MetricTree:
         slack = 1e-6 * (1.0 + np.sqrt(base))
         scores = np.full((len(queries), count), NOTHING)
         ids = np.full((len(queries), count), np.iinfo(np.int64).max)
-        reach = np.full(len(queries), np.inf)
+        reach = np.sqrt(np.maximum(0.0, base - 2 * least))
 
         def away(centres: np.ndarray, asking: np.ndarray) -> np.ndarray:
             """Distances of some queries from some centres; queries have no lifted component."""
@@ -145,7 +154,7 @@ class MetricTree:
             scores[asking] = np.take_along_axis(all_scores, order, axis=1)
             ids[asking] = np.take_along_axis(all_ids, order, axis=1)
             full = asking[scores[asking, -1] > NOTHING]
-            reach[full] = np.sqrt(np.maximum(0.0, base[full] - 2 * scores[full, -1]))
+            reach[full] = np.minimum(reach[full], np.sqrt(np.maximum(0.0, base[full] - 2 * scores[full, -1])))
         return scores, ids
 
 
@@ -161,44 +170,126 @@ def whole_vectors(rows: DataFrame, scale: int = SCALE) -> DataFrame:
     )
 
 
-def largest_products(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
-    """``query_id, rank, vec_id, score``: for each query its ``count`` largest inner products.
+class Regions:
+    """Pivots, each with the vectors that are nearest to it; vectors of a length without pivot share ``OTHERS``."""
 
-    Both tables are ``whole_vectors``. Rows with the query's own id don't count, equal scores
-    rank by id, and vectors only meet vectors of their length. Repeated queries count once.
-    Scores are exact below 2^53.
-    """
-    shards = max(1, -(-vectors.count() // SHARD_ROWS))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    OTHERS = -1
+
+    def __init__(self, pivots: list[list[float]]):
+        self.of_size = {}
+        for size in {len(p) for p in pivots}:
+            regions = [k for k, p in enumerate(pivots) if len(p) == size]
+            self.of_size[size] = np.array(regions), np.array([pivots[k] for k in regions], float).reshape(len(regions), size)
+        self.radii = np.zeros(len(pivots))
+
+    def _by_size(self, vectors: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Places, vectors, regions and pivots of each length that has pivots."""
+        sizes = vectors.map(len).to_numpy()
+        for size in np.unique(sizes):
+            if size in self.of_size:
+                at = np.flatnonzero(sizes == size)
+                yield at, np.stack(vectors.iloc[at].to_numpy()), *self.of_size[size]
+
+    def nearest(self, vectors: pd.Series) -> pd.DataFrame:
+        """The ``region`` of each vector and how far ``away`` its pivot is."""
+        region, away = np.full(len(vectors), self.OTHERS), np.zeros(len(vectors))
+        for at, rows, regions, pivots in self._by_size(vectors):
+            best = ((pivots**2).sum(axis=1) - 2 * rows @ pivots.T).argmin(axis=1)
+            region[at], away[at] = regions[best], np.sqrt(((rows - pivots[best]) ** 2).sum(axis=1))
+        return pd.DataFrame({"region": region, "away": away})
+
+    def reachable(self, vectors: pd.Series, least: pd.Series) -> pd.Series:
+        """The regions that can hold a product of at least ``least`` with each query."""
+        found = pd.Series([[self.OTHERS]] * len(vectors))
+        for at, rows, regions, pivots in self._by_size(vectors):
+            lengths = np.sqrt((rows**2).sum(axis=1))[:, None]
+            most = rows @ pivots.T + lengths * self.radii[regions]
+            slack = 1e-9 * (1.0 + lengths * (np.sqrt((pivots**2).sum(axis=1)) + self.radii[regions]))
+            hopeful = most + slack >= least.to_numpy()[at, None]
+            for k, row in zip(at.tolist(), hopeful, strict=True):
+                found.iat[k] = regions[row].tolist()
+        return found
+
+
+def _deal(vectors: DataFrame, folder: str) -> tuple[Regions, DataFrame, DataFrame]:
+    """The regions of ``vectors``, the number of trees of each, and the stored trees."""
+    spark = vectors.sparkSession
+    wanted = min(PIVOTS, max(1, -(-vectors.count() // TREE_ROWS)))
+    # The whole row decides, so that neither repeated ids nor repeated vectors take all places.
+    sample = vectors.orderBy(F.xxhash64("vec_id", "vector"), "vec_id").limit(wanted).collect()
+    regions = Regions([list(p) for p in sorted({tuple(row.vector) for row in sample})])
+    near = F.pandas_udf(regions.nearest, "region int, away double")
+    vectors.withColumn("near", near("vector")).select("vec_id", "vector", "size", "near.*").write.parquet(f"{folder}/vectors")
+    placed = spark.read.parquet(f"{folder}/vectors")
+    known = placed.groupBy("region").agg(F.count("*").alias("rows"), F.max("away").alias("radius")).collect()
+    for row in known:  # at most one more than there are pivots
+        if row.region != regions.OTHERS:
+            regions.radii[row.region] = row.radius
+    trees = spark.createDataFrame([(row.region, -(-row.rows // TREE_ROWS)) for row in known], "region int, trees int")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         tree = MetricTree.build(rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy()))
-        return pd.DataFrame({"size": rows["size"].iloc[:1], "shard": rows["shard"].iloc[:1], "tree": [tree.dump()]})
-
-    # The text of the whole row decides, so that repeated ids spread as well.
-    shard = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).cast("int")
-    trees = vectors.withColumn("shard", shard).groupBy("size", "shard").applyInPandas(build, "size int, shard int, tree binary")
-    once = queries.dropDuplicates(["vec_id", "vector"])
-    asked = once.groupBy("size", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "vector", F.xxhash64("vector").alias("query"))).alias("queries")
-    )
-    # Every block of queries goes to every shard.
-    sent = asked.select("size", "queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    met = trees.join(sent, ["size", "shard"]).select("tree", "queries").repartition(min(shards * blocks, 4096), F.xxhash64("tree"), F.xxhash64("queries"))
+        return rows[["size", "region", "part"]].iloc[:1].assign(tree=[tree.dump()])
+
+    part = F.pmod(F.xxhash64("vec_id", "vector"), "trees").cast("int")
+    parts = placed.join(F.broadcast(trees), "region").withColumn("part", part).repartition(2 * wanted, "size", "region", "part")
+    parts.groupBy("size", "region", "part").applyInPandas(build, "size int, region int, part int, tree binary").write.parquet(f"{folder}/trees")
+    return regions, trees, spark.read.parquet(f"{folder}/trees")
+
+
+def _search(trees: DataFrame, asked: DataFrame, parts: Column, blocks: int, count: int) -> DataFrame:
+    """``query_id, query, vec_id, score``: the best of each tree for the queries that it meets.
+
+    ``asked`` names a region for each query, and ``parts`` the trees of that region. Trees and
+    blocks of queries are sent once to where they meet.
+    """
+    block = F.pmod(F.hash("query"), F.lit(blocks))
+    sent = asked.groupBy("size", "region", parts.alias("parts"), block.alias("block")).agg(
+        F.collect_list(F.struct("vec_id", "vector", "query", "least")).alias("queries")
+    ).select("size", "region", F.explode("parts").alias("part"), "queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 tree = MetricTree.load(batch.column("tree")[row].as_py())
                 asked = batch.column("queries").slice(row, 1).flatten()
-                own_ids, vectors = asked.field("vec_id").to_numpy(), asked.field("vector")
-                queries = vectors.flatten().to_numpy().reshape(len(asked), tree.vectors.shape[1])
-                scores, ids = tree.search(queries, own_ids, count)
+                own_ids, hashes, least = (asked.field(name).to_numpy() for name in ("vec_id", "query", "least"))
+                queries = asked.field("vector").flatten().to_numpy().reshape(len(asked), tree.vectors.shape[1])
+                scores, ids = tree.search(queries, own_ids, least, count)
                 at, place = np.nonzero(scores > NOTHING)
-                columns = own_ids[at], asked.field("query").to_numpy()[at], ids[at, place], scores[at, place].astype(np.int64)
+                columns = own_ids[at], hashes[at], ids[at, place], scores[at, place].astype(np.int64)
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "query", "vec_id", "score"])
 
-    found = met.mapInArrow(search, "query_id long, query long, vec_id long, score long")
+    keys = ["size", "region", "part"]
+    met = trees.join(sent.repartition(min(4096, 2 * trees.count() + 1), *keys), keys).select("tree", "queries")
+    return met.mapInArrow(search, "query_id long, query long, vec_id long, score long")
+
+
+def largest_products(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """``query_id, rank, vec_id, score``: for each query its ``count`` largest inner products.
+
+    Both tables are ``whole_vectors``. Rows with the query's own id don't count, equal scores
+    rank by id, and vectors only meet vectors of their length. Repeated queries count once.
+    Scores are exact below 2^53.
+    """
+    folder = run_folder(vectors.sparkSession, "metric-search")
+    regions, counts, trees = _deal(vectors, folder)
+    once = queries.dropDuplicates(["vec_id", "vector"]).withColumn("query", F.xxhash64("vector"))
+    blocks = max(1, -(-once.count() // QUERY_BLOCK))
+
+    near = F.pandas_udf(regions.nearest, "region int, away double")
+    home = once.withColumn("region", near("vector")["region"]).withColumn("least", F.lit(NOTHING)).join(F.broadcast(counts), "region")
+    one_tree = F.array(F.pmod("query", "trees").cast("int"))
+    first = _search(trees, home, one_tree, blocks, count).groupBy("query_id", "query").agg(
+        F.when(F.count("*") >= count, F.min("score")).cast("double").alias("least")
+    )
+    first.write.parquet(f"{folder}/least")
+    least = vectors.sparkSession.read.parquet(f"{folder}/least").withColumnRenamed("query_id", "vec_id")
+    bounded = once.join(least, ["vec_id", "query"], "left").withColumn("least", F.coalesce("least", F.lit(NOTHING)))
+
+    reachable = F.pandas_udf(regions.reachable, "array<int>")
+    further = bounded.withColumn("region", F.explode(reachable("vector", "least"))).join(F.broadcast(counts), "region")
+    found = _search(trees, further, F.sequence(F.lit(0), F.col("trees") - 1), blocks, count)
     ordered = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ordered)).filter(F.col("rank") <= count).select(
         "query_id", "rank", "vec_id", "score"

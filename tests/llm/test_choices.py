@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,35 @@ def test_search_finds_the_largest_products(spark):
     assert metric_search.largest_products(whole.limit(0), whole.limit(0)).count() == 0
 
 
+def test_queries_skip_regions_out_of_reach(spark, monkeypatch):
+    monkeypatch.setattr(metric_search, "TREE_ROWS", 100)
+    random_ = np.random.default_rng(2)
+    centres = 10 * np.eye(20)
+    table = np.floor(centres[np.arange(4000) % 20] + random_.normal(0, 0.1, (4000, 20)) * 1024 / 100).astype(np.int64) * 100
+    table[1::3] = table[1]  # a third of the vectors are equal
+    rows = spark.createDataFrame([(k, v.astype(float).tolist(), 20) for k, v in enumerate(table)], "vec_id long, vector array<double>, size int")
+    got = {tuple(r) for r in metric_search.largest_products(rows, rows.filter("vec_id % 100 = 0")).collect()}
+    want = set()
+    for k in range(0, 4000, 100):
+        scores = table @ table[k]
+        scores[k] = -(1 << 60)
+        want |= {(k, n, int(b), int(scores[b])) for n, b in enumerate(np.lexsort((np.arange(4000), -scores))[:10], 1)}
+    assert got == want
+
+
+def test_reachable_regions_are_those_of_near_clusters():
+    random_ = np.random.default_rng(3)
+    centres = 1000 * np.eye(20)
+    vectors = pd.Series(list(np.repeat(centres, 50, axis=0) + random_.normal(0, 10, (1000, 20))))
+    regions = metric_search.Regions([v.tolist() for v in vectors[::50]])
+    near = regions.nearest(vectors)
+    assert near["region"].tolist() == [k // 50 for k in range(1000)]
+    regions.radii[:] = near.groupby("region")["away"].max()
+    found = regions.reachable(vectors, pd.Series([np.sort(np.stack(vectors) @ v)[-10] for v in vectors]))
+    assert found.tolist() == [[k // 50] for k in range(1000)]
+    assert regions.reachable(pd.Series([[1.0, 2.0]]), pd.Series([0.0])).tolist() == [[metric_search.Regions.OTHERS]]
+
+
 def _labelled(spark, label, change):
     """Texts of two kinds; ``change`` turns a plain word list into one that deserves the label."""
     random.seed(6)
