@@ -30,8 +30,11 @@ NEIGHBOURS = 10
 #: A tree holds about so many vectors, and meets about so many queries at once.
 TREE_ROWS = 4096
 QUERY_BLOCK = 2048
-#: There is a region for every ``TREE_ROWS`` vectors, but at most so many, as all tasks know the pivots.
+#: There is a region for every so many vectors, but at most ``PIVOTS``, as all tasks know the pivots.
+REGION_ROWS = 1024
 PIVOTS = 1024
+#: Pivots are chosen among so many times as many vectors.
+SAMPLE = 8
 PAGE = 64
 FAN_OUT = 16
 
@@ -170,12 +173,32 @@ def whole_vectors(rows: DataFrame, scale: int = SCALE) -> DataFrame:
     )
 
 
+def far_apart(vectors: pd.Series, wanted: int) -> list[np.ndarray]:
+    """Up to ``wanted`` different vectors, each the farthest from those before it.
+
+    So every cluster gets one before any gets a second, and regions stay narrow. Vectors of
+    another length are farther than any other.
+    """
+    sizes = vectors.map(len).to_numpy()
+    same = {size: np.flatnonzero(sizes == size) for size in np.unique(sizes)}
+    tables = {size: np.stack(vectors.iloc[at].to_numpy()) for size, at in same.items()}
+    squares = {size: (table**2).sum(axis=1) for size, table in tables.items()}
+    away, chosen = np.full(len(vectors), np.inf), []
+    while len(chosen) < wanted and away.max(initial=0.0) > 0:
+        best = int(away.argmax())
+        size, vector = sizes[best], vectors.iloc[best]
+        chosen.append(vector)
+        away[same[size]] = np.minimum(away[same[size]], squares[size] - 2 * tables[size] @ vector + (vector**2).sum())
+        away[best] = 0.0
+    return chosen
+
+
 class Regions:
     """Pivots, each with the vectors that are nearest to it; vectors of a length without pivot share ``OTHERS``."""
 
     OTHERS = -1
 
-    def __init__(self, pivots: list[list[float]]):
+    def __init__(self, pivots: list[np.ndarray]):
         self.of_size = {}
         for size in {len(p) for p in pivots}:
             regions = [k for k, p in enumerate(pivots) if len(p) == size]
@@ -214,10 +237,10 @@ class Regions:
 def _deal(vectors: DataFrame, folder: str) -> tuple[Regions, DataFrame, DataFrame]:
     """The regions of ``vectors``, the number of trees of each, and the stored trees."""
     spark = vectors.sparkSession
-    wanted = min(PIVOTS, max(1, -(-vectors.count() // TREE_ROWS)))
-    # The whole row decides, so that neither repeated ids nor repeated vectors take all places.
-    sample = vectors.orderBy(F.xxhash64("vec_id", "vector"), "vec_id").limit(wanted).collect()
-    regions = Regions([list(p) for p in sorted({tuple(row.vector) for row in sample})])
+    wanted = min(PIVOTS, -(-vectors.count() // REGION_ROWS))
+    # The whole row decides, so that neither repeated ids nor repeated vectors fill the sample.
+    sample = vectors.orderBy(F.xxhash64("vec_id", "vector"), "vec_id").limit(SAMPLE * wanted).select("vector").toArrow()
+    regions = Regions(far_apart(sample["vector"].to_pandas(), wanted))
     near = F.pandas_udf(regions.nearest, "region int, away double")
     vectors.withColumn("near", near("vector")).select("vec_id", "vector", "size", "near.*").write.parquet(f"{folder}/vectors")
     placed = spark.read.parquet(f"{folder}/vectors")
@@ -232,7 +255,7 @@ def _deal(vectors: DataFrame, folder: str) -> tuple[Regions, DataFrame, DataFram
         return rows[["size", "region", "part"]].iloc[:1].assign(tree=[tree.dump()])
 
     part = F.pmod(F.xxhash64("vec_id", "vector"), "trees").cast("int")
-    parts = placed.join(F.broadcast(trees), "region").withColumn("part", part).repartition(2 * wanted, "size", "region", "part")
+    parts = placed.join(F.broadcast(trees), "region").withColumn("part", part).repartition(2 * wanted + 1, "size", "region", "part")
     parts.groupBy("size", "region", "part").applyInPandas(build, "size int, region int, part int, tree binary").write.parquet(f"{folder}/trees")
     return regions, trees, spark.read.parquet(f"{folder}/trees")
 

@@ -86,6 +86,7 @@ def test_search_finds_the_largest_products(spark):
 
 def test_queries_skip_regions_out_of_reach(spark, monkeypatch):
     monkeypatch.setattr(metric_search, "TREE_ROWS", 100)
+    monkeypatch.setattr(metric_search, "REGION_ROWS", 100)
     random_ = np.random.default_rng(2)
     centres = 10 * np.eye(20)
     table = np.floor(centres[np.arange(4000) % 20] + random_.normal(0, 0.1, (4000, 20)) * 1024 / 100).astype(np.int64) * 100
@@ -104,12 +105,13 @@ def test_reachable_regions_are_those_of_near_clusters():
     random_ = np.random.default_rng(3)
     centres = 1000 * np.eye(20)
     vectors = pd.Series(list(np.repeat(centres, 50, axis=0) + random_.normal(0, 10, (1000, 20))))
-    regions = metric_search.Regions([v.tolist() for v in vectors[::50]])
+    regions = metric_search.Regions(metric_search.far_apart(vectors, 20))
     near = regions.nearest(vectors)
-    assert near["region"].tolist() == [k // 50 for k in range(1000)]
+    own = near["region"].tolist()
+    assert own == np.repeat(own[::50], 50).tolist() and len(set(own)) == 20
     regions.radii[:] = near.groupby("region")["away"].max()
     found = regions.reachable(vectors, pd.Series([np.sort(np.stack(vectors) @ v)[-10] for v in vectors]))
-    assert found.tolist() == [[k // 50] for k in range(1000)]
+    assert found.tolist() == [[region] for region in own]
     assert regions.reachable(pd.Series([[1.0, 2.0]]), pd.Series([0.0])).tolist() == [[metric_search.Regions.OTHERS]]
 
 
