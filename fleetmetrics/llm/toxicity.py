@@ -2,13 +2,18 @@
 
 A word's vector is the sum of hashed vectors of the word and of its beginnings, so that a
 new ending of a known insult still counts. Filters of several widths slide over the words,
-each keeps its strongest answer in the text, and a logistic layer weighs them. The network
-is fitted with numpy on a bounded sample; texts are scored in parallel, whole.
+each keeps its strongest answer in the text, and a logistic layer weighs them. Every labelled
+document is learnt from: tasks fit copies of the network on shards of the documents, and after
+each pass their changes are averaged. Texts are scored in parallel, whole.
 """
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
+from functools import partial
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +22,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmetrics.llm import words
-from fleetmetrics.llm.labelled import fitting_rows, held_out
+from fleetmetrics.llm.labelled import held_out, one_label_each
 
 FOLDS, HELD_OUT = 4, 2
 CUT = 0.3
 
-#: At most so many documents of each class are used for fitting.
-FIT_ROWS = 1500
+#: Labelled documents that one task learns from.
+SHARD = 1 << 14
+#: Words that a task holds at once to mix their documents.
+HELD_WORDS = 3 << 19
 
-BUCKETS = 1 << 15
+BITS = 15
+BUCKETS = 1 << BITS
 BEGINNINGS = (3, 5, 7)
 SIZE = 24
 WIDTHS = (1, 2, 3)
 FILTERS = 24
-EPOCHS = 8
+#: Fitting passes over the documents until it has seen so many, within these limits.
+SHOWN = 40_000
+PASSES = (2, 8)
 #: Toxic documents of a rare language are shown up to so many times as often as others.
 REPEATS = 6
 #: Thresholds are set on scores of networks that did not see the document, each fitted without
-#: one of so many parts of the sample.
-CALIBRATION = 5
+#: one of so many parts of the documents: the first number for one shard, else the second.
+CALIBRATION = (5, 2)
+#: Scores are counted in so many equal steps to set thresholds.
+STEPS = 2000
 #: Fitting takes steps over so many documents.
 BATCH = 32
 #: With so many documents of its rarer class, a language's own threshold counts half.
@@ -65,11 +77,34 @@ class Words:
     def of(cls, column: pa.LargeStringArray) -> "Words":
         starts, flat = words.split(words.translate(column, words.LOWER_ALPHANUMERIC))
         index, distinct = words.distinct(flat)
+        return cls._padded(_parts(distinct), index, starts)
+
+    @classmethod
+    def unpacked(cls, texts: list[np.ndarray]) -> "Words":
+        """The words of texts that ``_packed`` has turned into numbers."""
+        distinct, index = np.unique(np.concatenate(texts), return_inverse=True)
+        parts = np.append(distinct, 0)[:, None] >> _SHIFTS & (BUCKETS - 1)
+        return cls._padded(parts, index, np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
+
+    @classmethod
+    def _padded(cls, parts: np.ndarray, index: np.ndarray, starts: np.ndarray) -> "Words":
         pad = max(WIDTHS)
-        index = np.insert(index.astype(np.int64), np.repeat(starts[1:], pad), len(distinct))
+        index = np.insert(index.astype(np.int64), np.repeat(starts[1:], pad), len(parts) - 1)
         first = starts[:-1] + pad * np.arange(len(starts) - 1)
         bounds = np.stack([first, first + np.diff(starts) + 1], axis=1).ravel()
-        return cls(_parts(distinct), index, bounds)
+        return cls(parts, index, bounds)
+
+
+#: Where the buckets of a word and of its beginnings stand in one number.
+_SHIFTS = BITS * np.arange(1 + len(BEGINNINGS))
+
+
+def _packed(column: pa.LargeStringArray) -> list[bytes]:
+    """Each text's words as 64-bit numbers that hold their buckets."""
+    starts, flat = words.split(words.translate(column, words.LOWER_ALPHANUMERIC))
+    index, distinct = words.distinct(flat)
+    numbers = (_parts(distinct) << _SHIFTS).sum(axis=1)[index]
+    return [numbers[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
 
 
 class Network:
@@ -98,51 +133,54 @@ class Network:
         ]
         return np.maximum(np.concatenate(pooled, axis=1), 0) @ self.out + self.bias
 
-    def fit(self, texts: list[Words], labels: np.ndarray, seed: int = 7) -> "Network":
-        """Adagrad over batches of texts; only the winning windows carry a gradient."""
-        random = np.random.default_rng(seed)
-        held = {id(p): np.full_like(p, 1e-3) for p in (self.vectors, *self.filters, *self.biases, self.out, self.bias)}
+    @property
+    def parameters(self) -> list[np.ndarray]:
+        return [self.vectors, *self.filters, *self.biases, self.out, self.bias]
+
+    def fit(self, batches: Iterator[tuple[Words, np.ndarray]], squares: list[np.ndarray]) -> None:
+        """One pass of Adagrad, whose sums of squares are kept in ``squares``.
+
+        Only the winning windows carry a gradient.
+        """
+        held = {id(p): square for p, square in zip(self.parameters, squares, strict=True)}
 
         def step(parameter, gradient, rate=0.05, at=slice(None)):
             square = held[id(parameter)]
             square[at] += gradient**2
             parameter[at] -= rate * gradient / np.sqrt(square[at])
 
-        for _ in range(EPOCHS):
-            for n in random.permutation(len(texts)):
-                batch, wanted = texts[n], labels[n]
-                vectors = self._of_words(batch.parts)
-                best, pooled = [], []
-                for k in range(len(WIDTHS)):
-                    answers = self._windows(vectors, batch.index, k)
-                    spans = zip(batch.bounds[::2], batch.bounds[1::2], strict=True)
-                    best.append(np.stack([a + answers[a:b].argmax(axis=0) for a, b in spans]))
-                    pooled.append(answers[best[-1], np.arange(FILTERS)] + self.biases[k])
-                hidden = np.concatenate(pooled, axis=1)
-                active = np.maximum(hidden, 0)
-                error = (1 / (1 + np.exp(-(active @ self.out + self.bias))) - wanted).astype(np.float32) / len(wanted)
-                back = error[:, None] * self.out * (hidden > 0)
-                step(self.out, active.T @ error + 1e-4 * self.out)
-                step(self.bias, error.sum(keepdims=True))
-                touched, changes = [], []
-                for k, width in enumerate(WIDTHS):
-                    mine = back[:, k * FILTERS : (k + 1) * FILTERS]
-                    gradient = np.zeros_like(self.filters[k])
-                    for j in range(width):
-                        word = batch.index[best[k] + j]
-                        gradient[j] = np.einsum("df,dfs->sf", mine, vectors[word])
-                        touched.append(batch.parts[word].reshape(-1, batch.parts.shape[1]))
-                        changes.append((mine[:, :, None] * self.filters[k][j].T).reshape(-1, SIZE))
-                    step(self.filters[k], gradient)
-                    step(self.biases[k], mine.sum(axis=0))
-                rows, at = np.unique(np.concatenate(touched), return_inverse=True)
-                total = np.zeros((len(rows), SIZE), np.float32)
-                change = np.concatenate(changes)
-                for part in at.reshape(len(change), -1).T:
-                    np.add.at(total, part, change)
-                total[rows == 0] = 0
-                step(self.vectors, total, at=rows)
-        return self
+        for batch, wanted in batches:
+            vectors = self._of_words(batch.parts)
+            best, pooled = [], []
+            for k in range(len(WIDTHS)):
+                answers = self._windows(vectors, batch.index, k)
+                spans = zip(batch.bounds[::2], batch.bounds[1::2], strict=True)
+                best.append(np.stack([a + answers[a:b].argmax(axis=0) for a, b in spans]))
+                pooled.append(answers[best[-1], np.arange(FILTERS)] + self.biases[k])
+            hidden = np.concatenate(pooled, axis=1)
+            active = np.maximum(hidden, 0)
+            error = (1 / (1 + np.exp(-(active @ self.out + self.bias))) - wanted).astype(np.float32) / len(wanted)
+            back = error[:, None] * self.out * (hidden > 0)
+            step(self.out, active.T @ error + 1e-4 * self.out)
+            step(self.bias, error.sum(keepdims=True))
+            touched, changes = [], []
+            for k, width in enumerate(WIDTHS):
+                mine = back[:, k * FILTERS : (k + 1) * FILTERS]
+                gradient = np.zeros_like(self.filters[k])
+                for j in range(width):
+                    word = batch.index[best[k] + j]
+                    gradient[j] = np.einsum("df,dfs->sf", mine, vectors[word])
+                    touched.append(batch.parts[word].reshape(-1, batch.parts.shape[1]))
+                    changes.append((mine[:, :, None] * self.filters[k][j].T).reshape(-1, SIZE))
+                step(self.filters[k], gradient)
+                step(self.biases[k], mine.sum(axis=0))
+            rows, at = np.unique(np.concatenate(touched), return_inverse=True)
+            total = np.zeros((len(rows), SIZE), np.float32)
+            change = np.concatenate(changes)
+            for part in at.reshape(len(change), -1).T:
+                np.add.at(total, part, change)
+            total[rows == 0] = 0
+            step(self.vectors, total, at=rows)
 
 
 @dataclass
@@ -153,82 +191,170 @@ class Model:
     threshold: float
 
     def scores(self, column: pa.LargeStringArray) -> np.ndarray:
-        logits = self.network.logits(Words.of(column)).astype(float) + self.shift
+        return self.of_words(Words.of(column))
+
+    def of_words(self, texts: Words) -> np.ndarray:
+        logits = self.network.logits(texts).astype(float) + self.shift
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def _best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
+def _best_cut(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
     """The cut with the fewest mistakes, in the middle of the widest such gap."""
     order = np.sort(np.unique(np.concatenate([[0.0, 1.0], scores])))
     cuts = (order[1:] + order[:-1]) / 2
-    wrong = np.array([((scores >= c) != labels).sum() for c in cuts])
+    wrong = np.array([counts[(scores >= c) != labels].sum() for c in cuts])
     widths = np.where(wrong == wrong.min(), np.diff(order), -1)
     return float(cuts[widths.argmax()])
 
 
-def _language_cuts(scores: np.ndarray, labels: np.ndarray, langs: np.ndarray, shared: float) -> dict[str, float]:
-    """Each language's best cut, drawn towards the shared one the fewer examples it has."""
+def _language_cuts(
+    scores: np.ndarray, labels: np.ndarray, langs: np.ndarray, shared: float, counts: np.ndarray | None = None
+) -> dict[str, float]:
+    """Each language's best cut, drawn towards the shared one the fewer examples it has.
+
+    ``counts`` says how many documents each score stands for, one if not given.
+    """
+    counts = np.ones(len(scores), np.int64) if counts is None else counts
     cuts = {}
     for lang in set(langs):
         mine = langs == lang
-        known = min(labels[mine].sum(), (~labels[mine]).sum())
-        own = _best_cut(scores[mine], labels[mine])
+        known = min(counts[mine & labels].sum(), counts[mine & ~labels].sum())
+        own = _best_cut(scores[mine], labels[mine], counts[mine])
         cuts[lang] = float((known * own + SHARED_WEIGHT * shared) / (known + SHARED_WEIGHT))
     return cuts
 
 
-def _repeats(toxic: np.ndarray, langs: np.ndarray) -> np.ndarray:
-    """How often fitting shows each document, so that insults of rare languages are learnt too."""
-    out = np.ones(len(toxic), np.int64)
-    names, counts = np.unique(langs[toxic], return_counts=True)
-    for lang, count in zip(names, counts, strict=True):
-        out[toxic & (langs == lang)] = min(REPEATS, counts.max() // count)
-    return out
+def _repeats(counts: dict[tuple[str, int], int]) -> dict[tuple[str, int], int]:
+    """How often fitting shows a document of a language and label, so that insults of rare languages are learnt too."""
+    most = max(n for (_, toxic), n in counts.items() if toxic)
+    return {key: min(REPEATS, most // n) if key[1] else 1 for key, n in counts.items()}
+
+
+#: A labelled document: language, label, part for calibration, packed words.
+Row = tuple[str, int, int, bytes]
+
 
+def _groups(rows: Iterator[Row]) -> Iterator[list[Row]]:
+    """Rows in turn, as many at once as have ``HELD_WORDS`` words together."""
+    group, size = [], 0
+    for row in rows:
+        group.append(row)
+        size += len(row[3]) // 8
+        if size >= HELD_WORDS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> Model:
-    """Fit on at most ``most`` documents of each class, which are brought to the driver.
 
-    Every document of the sample also helps to set the thresholds, by the score of a network
-    fitted without it. Languages only decide how often fitting shows a document, and each has
-    its own threshold, drawn towards the shared one where examples are few. Without labels of
-    both classes every score is the share of toxic labels.
+def _batches(rows: Iterator[Row], repeats: dict[tuple[str, int], int], passes: int, seed: int) -> Iterator[tuple[Words, np.ndarray]]:
+    """Mixed batches of all rows; those held at once are passed over ``passes`` times."""
+    random = np.random.default_rng(seed)
+    for group in _groups(rows):
+        order = random.permutation(np.repeat(np.arange(len(group)), [repeats[row[:2]] for row in group]))
+        batches = [
+            (Words.unpacked([np.frombuffer(group[n][3], np.int64) for n in some]), np.array([group[n][1] for n in some], np.float32))
+            for some in np.split(order, range(BATCH, len(order), BATCH))
+        ]
+        for _ in range(passes):
+            yield from (batches[n] for n in random.permutation(len(batches)))
+
+
+def _learn(
+    rows: Iterator[Row], key: int, state: tuple[Network, list[np.ndarray]], repeats: dict, passes: int, seed: int
+) -> Iterator[tuple[int, list]]:
+    """What a shard's documents, without the part ``key``, change in a network."""
+    network, squares = deepcopy(state)
+    network.fit(_batches((row for row in rows if row[2] != key), repeats, passes, seed), squares)
+    changes = [new - old for new, old in zip([*network.parameters, *squares], [*state[0].parameters, *state[1]], strict=True)]
+    yield key, [*changes, changes[0].any(axis=1).astype(np.float32), float(changes[-1].any())]
+
+
+def _apply(state: tuple[Network, list[np.ndarray]], changes: list) -> None:
+    """Add the mean change of the shards; a word's vector takes the mean of those that met it."""
+    *changes, met, shards = changes
+    for old, change in zip([*state[0].parameters, *state[1]], changes, strict=True):
+        old += change / (np.maximum(met, 1)[:, None] if len(old) == BUCKETS else max(shards, 1))
+
+
+def _count_scores(rows: Iterator[Row], models: list[Model]) -> Iterator[tuple[tuple[str, int, int], int]]:
+    """How many documents have which language, label and step of the score by their part's model."""
+    counts = Counter()
+    for group in _groups(rows):
+        for part, model in enumerate(models):
+            mine = [row for row in group if row[2] == part]
+            for some in (mine[n : n + BATCH] for n in range(0, len(mine), BATCH)):
+                scores = model.of_words(Words.unpacked([np.frombuffer(row[3], np.int64) for row in some]))
+                steps = np.minimum(scores * STEPS, STEPS - 1).astype(int).tolist()
+                counts.update((row[0], row[1], step) for row, step in zip(some, steps, strict=True))
+    yield from counts.items()
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit on every labelled document outside the held-out fold.
+
+    Every document also helps to set the thresholds, by the score of a network fitted without
+    it. Languages only decide how often fitting shows a document, and each has its own
+    threshold, drawn towards the shared one where examples are few. Without labels of both
+    classes every score is the share of toxic labels. The driver gets networks and counts only.
     """
-    sample, share = fitting_rows(docs.select("doc_id", "text", "lang"), labels, "toxic", FOLDS, HELD_OUT, most)
-    rows = sample.select("doc_id", "text", "lang", "_label").toArrow().sort_by("doc_id").combine_chunks()
-    wanted = rows["_label"].to_numpy().astype(np.float32)
-    if len(set(wanted)) < 2:
+    known = one_label_each(labels, "toxic", FOLDS, HELD_OUT)
+    labelled, share = known.agg(F.count("*"), F.avg("_label")).first()
+    shards = -(-labelled // SHARD)
+    parts = CALIBRATION[shards > 1]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches, "text"):
+            packed = pa.array(_packed(words.texts(batch.column("text"))), pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "lang", "_label")), packed], ["doc_id", "lang", "_label", "words"])
+
+    def constant(share: float) -> Model:
         network = Network()
         network.out[:] = 0
         return Model(network, float(np.log((share + 1e-6) / (1 - share + 1e-6))), {}, CUT)
-    text = words.texts(rows["text"].combine_chunks())
-    langs = np.array([x or "" for x in rows["lang"].to_pylist()])
-    repeats = _repeats(wanted > 0, langs)
-    random = np.random.default_rng(3)
-    order = random.permutation(len(wanted))
-    parts = [order[k::CALIBRATION] for k in range(min(CALIBRATION, len(order)))]
-
-    def batches(rows: np.ndarray) -> list[tuple[Words, np.ndarray]]:
-        cuts = range(BATCH, len(rows), BATCH)
-        return [(Words.of(text.take(pa.array(g))), wanted[g]) for g in np.split(rows, cuts)]
-
-    shown = [batches(random.permutation(np.repeat(part, repeats[part]))) for part in parts]
+
+    if share in (None, 0.0, 1.0):
+        return constant(share or 0.0)
+    found = docs.select("doc_id", "text", "lang").filter(~held_out(F.col("doc_id"), FOLDS, HELD_OUT)).join(known, "doc_id")
+    packed = found.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.col("_label").cast("int").alias("_label")).mapInArrow(
+        pack, "doc_id long, lang string, _label int, words binary"
+    )
+    mixed = F.xxhash64("doc_id", F.lit(3))
+    # The shuffled rows stay on disk while this is referred to, so each pass only reads them.
+    rows = (
+        packed.repartition(shards, "doc_id").sortWithinPartitions(mixed, "doc_id", "words")
+        .select("lang", "_label", F.pmod(mixed, F.lit(parts)).cast("int"), "words").rdd.map(lambda r: (r[0], r[1], r[2], bytes(r[3])))
+    )
+    counts = rows.map(lambda row: (row[:2], 1)).reduceByKey(add, shards).collectAsMap()
+    if len({label for _, label in counts}) < 2:
+        return constant(share)
+    repeats = _repeats(counts)
     # The documents shown hold both classes more evenly than the labels do.
-    seen = float(np.average(wanted, weights=repeats))
+    seen = np.average([label for _, label in counts], weights=[n * repeats[key] for key, n in counts.items()])
     shift = float(np.log(share / (1 - share)) - np.log(seen / (1 - seen)))
 
-    def fitted(without: int | None = None) -> Model:
-        used = [batch for k, part in enumerate(shown) if k != without for batch in part]
-        return Model(Network().fit([t for t, _ in used], [w for _, w in used]), shift, {}, CUT)
-
-    scores = np.zeros(len(wanted))
-    for k, part in enumerate(parts):
-        other = fitted(without=k)
-        for some in np.split(part, range(BATCH, len(part), BATCH)):
-            scores[some] = other.scores(text.take(pa.array(some)))
-    model = fitted()
-    model.threshold = _best_cut(scores, wanted > 0)
-    model.thresholds = _language_cuts(scores, wanted > 0, langs, model.threshold)
+    # One network for each part, fitted without it, and a last one that misses nothing.
+    states = []
+    for _ in range(parts + 1):
+        network = Network()
+        states.append((network, [np.full_like(p, 1e-3) for p in network.parameters]))
+    passes = min(max(PASSES[0], -(-SHOWN // sum(counts.values()))), PASSES[1])
+    # Several shards share what they learnt after each pass; a single one has nobody to ask.
+    turns, passes = (passes, 1) if shards > 1 else (1, passes)
+    for turn in range(turns):
+        learnt = [
+            rows.mapPartitions(partial(_learn, key=key, state=state, repeats=repeats, passes=passes, seed=turn))
+            for key, state in enumerate(states)
+        ]
+        changes = docs.sparkSession.sparkContext.union(learnt).reduceByKey(lambda a, b: [x + y for x, y in zip(a, b, strict=True)], len(states))
+        for key, change in changes.toLocalIterator():
+            _apply(states[key], change)
+    *others, model = [Model(network, shift, {}, CUT) for network, _ in states]
+    steps = rows.mapPartitions(partial(_count_scores, models=others)).reduceByKey(add, shards).collect()
+    langs, toxic, step = (np.array(x) for x in zip(*(key for key, _ in sorted(steps)), strict=True))
+    scores, toxic, count = (step + 0.5) / STEPS, toxic > 0, np.array([n for _, n in sorted(steps)])
+    model.threshold = _best_cut(scores, toxic, count)
+    model.thresholds = {str(lang): cut for lang, cut in _language_cuts(scores, toxic, langs, model.threshold, count).items()}
     return model
 
 

@@ -153,6 +153,23 @@ def test_toxicity_of_held_out_documents(spark):
     assert all(r.score < 0.3 for r in toxicity.score_toxicity(docs, nothing).collect())
 
 
+def test_toxicity_is_learnt_from_every_labelled_document(spark, monkeypatch):
+    """Of many toxic documents the last by hash have an insult of their own; both insults are made up."""
+    monkeypatch.setattr(toxicity, "SHARD", 2000)  # several tasks learn
+    plain = [f"{a}{b}" for a in ("ba", "ko", "mi", "tu", "se", "lo") for b in ("la", "re", "no", "din")]
+    ids = spark.range(8000).orderBy(F.xxhash64("id")).toPandas()["id"].tolist()
+    random.seed(4)
+    rows = []
+    for place, k in enumerate(ids):
+        insult = "grumbel" if place < 6000 else "zwickfix"
+        rows.append((k, " ".join([*random.choices(plain, k=8), *[insult] * (k % 2)]), "xx", k % 2, place >= 6000))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int, late boolean")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    for late in (False, True):
+        some = docs.filter(F.col("late") == late)
+        assert _accuracy(toxicity.score_toxicity(some, model), some, "toxic", 0.3, 4, 2) > 0.95
+
+
 def test_languages_with_few_examples_keep_near_the_shared_threshold():
     def cut(count):  # scores of a language that is best cut at 0.2, where the shared cut is 0.6
         scores, labels = np.repeat([0.1, 0.3], count), np.repeat([False, True], count)
