@@ -84,21 +84,26 @@ def gate(rows: DataFrame, cycles: DataFrame) -> DataFrame:
 
 
 def distinct_pool_rows(pool: DataFrame) -> DataFrame:
-    return _distinct(pool, POOL_ROW_KEY)
+    return _distinct(by_cycle(pool), POOL_ROW_KEY)
 
 
 def distinct_digest_rows(digests: DataFrame) -> DataFrame:
-    return _distinct(digests, DIGEST_ROW_KEY)
+    """One of each set of repeated digest rows.
+
+    Few rows repeat, so a task that looked for repeats before the shuffle would hold nearly
+    every row of its file. Rows are therefore shuffled by cycle first.
+    """
+    return _distinct(by_cycle(digests), DIGEST_ROW_KEY)
 
 
 def gated_pool_rows(pool: DataFrame, scrape_log: DataFrame) -> DataFrame:
     """Distinct pool rows of cycles whose connect and pool stages succeeded."""
-    return distinct_pool_rows(gate(by_cycle(pool), pool_cycles(scrape_log)))
+    return _distinct(gate(by_cycle(pool), pool_cycles(scrape_log)), POOL_ROW_KEY)
 
 
 def gated_digest_rows(digests: DataFrame, scrape_log: DataFrame) -> DataFrame:
     """Distinct digest rows of cycles whose three stages succeeded."""
-    return distinct_digest_rows(gate(by_cycle(digests), digest_cycles(scrape_log)))
+    return _distinct(gate(by_cycle(digests), digest_cycles(scrape_log)), DIGEST_ROW_KEY)
 
 
 def within_range(rows: DataFrame, cycles: DataFrame) -> DataFrame:
