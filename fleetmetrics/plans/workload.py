@@ -31,9 +31,13 @@ def query_load_history(
     """
     t = load_tables(spark, root)
     growths = digest_growths(t.query_digests, t.scrape_log)
-    load = growths.groupBy(
-        "instance", window_start(F.col("scrape_id"), window_ms).alias("window_start"), "schemaname", "digest"
-    ).agg(
+    shape = ["instance", "window_start", "schemaname", "digest"]
+    # Spark adds numbers up in a hash table but sorts rows to find the greatest text, so the
+    # many rows are first added up by text.
+    by_text = growths.groupBy(
+        "instance", window_start(F.col("scrape_id"), window_ms).alias("window_start"), "schemaname", "digest", "digest_text"
+    ).agg(F.sum("executions").alias("executions"), F.sum("time_us").alias("time_us"))
+    load = by_text.groupBy(*shape).agg(
         F.max("digest_text").alias("digest_text"),
         F.sum("executions").alias("executions"),
         F.sum("time_us").alias("time_us"),
