@@ -133,7 +133,24 @@ class PairMerger:
         return np.array([p for p in parts if p >= 0], np.int32)
 
 
-class BytePairCodec:
+class TokenTexts:
+    """Texts of ids, by a described ``tokenizers`` file; holds none of what encoding needs."""
+
+    def __init__(self, described: dict):
+        tokens = {i: t for t, i in described["model"]["vocab"].items()} | {t["id"]: t["content"] for t in described["added_tokens"]}
+        self._tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
+        self._known = self._tokens.is_valid().to_numpy(zero_copy_only=False)
+
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The tokens of each run of ids, joined by spaces; unknown ids are left out."""
+        known = (ids >= 0) & (ids < len(self._known))
+        known &= self._known[np.where(known, ids, 0)]
+        offsets = np.concatenate([[0], np.cumsum(known)])[starts]
+        tokens = self._tokens.take(pa.array(ids[known]))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), tokens), " ")
+
+
+class BytePairCodec(TokenTexts):
     """Ids of texts, and texts of ids, by a ``tokenizers`` file that marks word ends.
 
     The file's own normalizer and splitting are applied to each distinct word; white space
@@ -146,6 +163,7 @@ class BytePairCodec:
 
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
+        super().__init__(described)
         model, special = described["model"], described["added_tokens"]
         self._suffix = model["end_of_word_suffix"]
         if not self._suffix or described["decoder"] or any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in special):
@@ -162,9 +180,6 @@ class BytePairCodec:
         self._last_ids[list(last)] = list(last.values())
         self._special = {t["content"]: t["id"] for t in special}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") if special else None
-        tokens = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self._special.items()}
-        self._tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.string())
-        self._known = self._tokens.is_valid().to_numpy(zero_copy_only=False)
         self._memo = WordMemo(self._encode_words)
 
     def _units(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -224,14 +239,6 @@ class BytePairCodec:
         ids, counts = _taken(self._memo.ids, self._memo.starts, place)
         return ids, np.concatenate([[0], np.cumsum(counts)])[starts]
 
-    def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
-        """The tokens of each run of ids, joined by spaces; unknown ids are left out."""
-        known = (ids >= 0) & (ids < len(self._known))
-        known &= self._known[np.where(known, ids, 0)]
-        offsets = np.concatenate([[0], np.cumsum(known)])[starts]
-        tokens = self._tokens.take(pa.array(ids[known]))
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), tokens), " ")
-
 
 def _taken(ids: np.ndarray, starts: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs at ``place`` of runs that stand end to end, and the length of each."""
@@ -246,6 +253,12 @@ def _codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
+@lru_cache(maxsize=2)
+def _token_texts(path: str) -> TokenTexts:
+    with open(path, encoding="utf-8") as file:
+        return TokenTexts(json.load(file))
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs``, by the vocabulary file at ``path``.
 
@@ -270,13 +283,13 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(path)
+        tokens = _token_texts(path)
         for whole in batches:
             sizes = pc.fill_null(pc.list_value_length(whole.column("ids")), 0).to_numpy()
             for batch in words.cut(whole, sizes, DECODED_IDS):
                 lists = batch.column("ids")
                 starts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
-                text = codec.decode(pc.fill_null(lists.flatten(), -1).to_numpy(), starts)
+                text = tokens.decode(pc.fill_null(lists.flatten(), -1).to_numpy(), starts)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, text], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
