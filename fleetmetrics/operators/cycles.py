@@ -20,6 +20,9 @@ from fleetmetrics.schemas import SCOPE
 
 HOUR_MS = 3_600_000
 
+#: Snapshot rows that one task holds to find repeats among them, a few hundred bytes each.
+TASK_ROWS = 1 << 18
+
 # Columns that identify a row; rows equal in them are exact copies of each other.
 POOL_ROW_KEY = [*SCOPE, "hostgroup", "srv_host", "srv_port"]
 DIGEST_ROW_KEY = [*SCOPE, "hostgroup", "schemaname", "username", "digest"]
@@ -74,7 +77,14 @@ def by_cycle(rows: DataFrame) -> DataFrame:
     Deduplication, per-cycle grouping and per-cycle ranking all cluster on keys
     that contain ``SCOPE``, so after this one exchange they run without another
     shuffle of the facts. A hot instance still spreads over its many cycles.
+
+    Rows are counted first, which reads no column of a whole Parquet table. Long histories get
+    a partition per ``TASK_ROWS``: snapshots compress so well that partitions of a usual size
+    in bytes, or a fixed number of them, would hold more rows than fit a task.
     """
+    partitions = -(-rows.count() // TASK_ROWS)
+    if partitions > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(partitions, *SCOPE)
     return rows.repartition(*SCOPE)
 
 

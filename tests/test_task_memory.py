@@ -11,3 +11,11 @@ def test_repeated_rows_are_only_looked_for_within_their_cycles(spark, name, dist
     plan = distinct(spark.createDataFrame([], schemas.TABLES[name]))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert plan.rindex("Exchange") > plan.rindex("Aggregate")  # steps stand in reverse order
+
+
+def test_a_longer_history_gives_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(cycles, "TASK_ROWS", 100)
+    for hours in (10, 40):
+        rows = spark.range(100 * hours).selectExpr("'proxy' AS instance", "id DIV 10 AS scrape_id")
+        sizes = cycles.by_cycle(rows).rdd.glom().map(len).collect()
+        assert len(sizes) == hours and max(sizes) < 300
