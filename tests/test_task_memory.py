@@ -23,7 +23,7 @@ def test_a_longer_history_gives_more_tasks_instead_of_larger_ones(spark, monkeyp
         assert len(sizes) == hours and max(sizes) < 300
 
 
-@pytest.mark.parametrize("job", ["validated_digest_rows"])
+@pytest.mark.parametrize("job", ["validated_digest_rows", "label_digest_rows"])
 def test_digest_jobs_spread_a_longer_history_over_more_tasks(spark, scratch, monkeypatch, job):
     monkeypatch.setattr(cycles, "TASK_ROWS", 100)
     columns = [F.lit("1").cast(f.dataType).alias(f.name) for f in schemas.TABLES["query_digests"] if f.name != "scrape_id"]
