@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -50,6 +51,10 @@ CALIBRATION = (5, 2)
 STEPS = 2000
 #: Fitting takes steps over so many documents.
 BATCH = 32
+#: Filters slide over about so many words at once when texts are scored.
+SLID_WORDS = 1 << 16
+#: Labelled documents are marked in so many 64-bit numbers, whatever their number.
+MARKS = 1 << 18
 #: With so many documents of its rarer class, a language's own threshold counts half.
 SHARED_WEIGHT = 20
 
@@ -107,6 +112,12 @@ def _packed(column: pa.LargeStringArray) -> list[bytes]:
     return [numbers[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
 
 
+def _slid(steps: list[np.ndarray], index: np.ndarray) -> np.ndarray:
+    """A filter's answer to every window, from the answers of its steps to each distinct word."""
+    count = len(index) - max(WIDTHS) + 1
+    return sum(step.take(index[j : j + count], axis=0) for j, step in enumerate(steps))
+
+
 class Network:
     def __init__(self, seed: int = 7):
         random = np.random.default_rng(seed)
@@ -120,18 +131,19 @@ class Network:
     def _of_words(self, parts: np.ndarray) -> np.ndarray:
         return sum(self.vectors.take(part, axis=0) for part in parts.T)
 
-    def _windows(self, vectors: np.ndarray, index: np.ndarray, k: int) -> np.ndarray:
-        count = len(index) - max(WIDTHS) + 1
-        steps = (vectors @ self.filters[k][j] for j in range(WIDTHS[k]))
-        return sum(step.take(index[j : j + count], axis=0) for j, step in enumerate(steps))
-
     def logits(self, texts: Words) -> np.ndarray:
         vectors = self._of_words(texts.parts)
-        pooled = [
-            np.maximum.reduceat(self._windows(vectors, texts.index, k), np.minimum(texts.bounds, len(texts.index) - max(WIDTHS)))[::2] + self.biases[k]
-            for k in range(len(WIDTHS))
-        ]
-        return np.maximum(np.concatenate(pooled, axis=1), 0) @ self.out + self.bias
+        firsts = texts.bounds[::2]
+        cuts = np.unique([*np.searchsorted(firsts, np.arange(0, len(texts.index), SLID_WORDS)), len(firsts)])
+        answers = [[vectors @ f for f in filters] for filters in self.filters]
+        out = []
+        for a, b in pairwise(cuts):
+            index = texts.index[firsts[a] : firsts[b] if b < len(firsts) else None]
+            # The last text's windows end with the array.
+            bounds = texts.bounds[2 * a : 2 * b - 1] - firsts[a]
+            pooled = [np.maximum.reduceat(_slid(steps, index), bounds)[::2] + bias for steps, bias in zip(answers, self.biases, strict=True)]
+            out.append(np.maximum(np.concatenate(pooled, axis=1), 0) @ self.out + self.bias)
+        return np.concatenate(out)
 
     @property
     def parameters(self) -> list[np.ndarray]:
@@ -153,7 +165,7 @@ class Network:
             vectors = self._of_words(batch.parts)
             best, pooled = [], []
             for k in range(len(WIDTHS)):
-                answers = self._windows(vectors, batch.index, k)
+                answers = _slid([vectors @ f for f in self.filters[k]], batch.index)
                 spans = zip(batch.bounds[::2], batch.bounds[1::2], strict=True)
                 best.append(np.stack([a + answers[a:b].argmax(axis=0) for a, b in spans]))
                 pooled.append(answers[best[-1], np.arange(FILTERS)] + self.biases[k])
@@ -252,12 +264,10 @@ def _batches(rows: Iterator[Row], repeats: dict[tuple[str, int], int], passes: i
     random = np.random.default_rng(seed)
     for group in _groups(rows):
         order = random.permutation(np.repeat(np.arange(len(group)), [repeats[row[:2]] for row in group]))
-        batches = [
-            (Words.unpacked([np.frombuffer(group[n][3], np.int64) for n in some]), np.array([group[n][1] for n in some], np.float32))
-            for some in np.split(order, range(BATCH, len(order), BATCH))
-        ]
+        batches = np.split(order, range(BATCH, len(order), BATCH))
         for _ in range(passes):
-            yield from (batches[n] for n in random.permutation(len(batches)))
+            for some in (batches[n] for n in random.permutation(len(batches))):
+                yield Words.unpacked([np.frombuffer(group[n][3], np.int64) for n in some]), np.array([group[n][1] for n in some], np.float32)
 
 
 def _learn(
@@ -290,6 +300,18 @@ def _count_scores(rows: Iterator[Row], models: list[Model]) -> Iterator[tuple[tu
     yield from counts.items()
 
 
+def _probably_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``docs`` without most rows that ``known`` lacks, so that their texts need no shuffle.
+
+    Ids are marked by a bit of their hash. The marks are small enough to broadcast however many
+    labels there are; the more there are, the more unlabelled rows stay.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * MARKS))
+    place, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    marks = known.groupBy(place.alias("_place")).agg(F.bit_or(mask).alias("_marks"))
+    return docs.join(F.broadcast(marks), (place == F.col("_place")) & (F.col("_marks").bitwiseAND(mask) != 0), "left_semi")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit on every labelled document outside the held-out fold.
 
@@ -306,7 +328,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             packed = pa.array(_packed(words.texts(batch.column("text"))), pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "lang", "_label")), packed], ["doc_id", "lang", "_label", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), packed], ["doc_id", "lang", "words"])
 
     def constant(share: float) -> Model:
         network = Network()
@@ -315,15 +337,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
 
     if share in (None, 0.0, 1.0):
         return constant(share or 0.0)
-    found = docs.select("doc_id", "text", "lang").filter(~held_out(F.col("doc_id"), FOLDS, HELD_OUT)).join(known, "doc_id")
-    packed = found.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"), F.col("_label").cast("int").alias("_label")).mapInArrow(
-        pack, "doc_id long, lang string, _label int, words binary"
-    )
+    found = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).filter(~held_out(F.col("doc_id"), FOLDS, HELD_OUT))
+    packed = _probably_labelled(found, known).mapInArrow(pack, "doc_id long, lang string, words binary")
     mixed = F.xxhash64("doc_id", F.lit(3))
-    # The shuffled rows stay on disk while this is referred to, so each pass only reads them.
+    # The only shuffle of the documents. Its rows stay on disk while this is referred to, so each
+    # pass only reads them. Every task sends a network back: there are never more than shards.
+    labels_by_shard = known.repartition(shards, "doc_id").hint("shuffle_hash")
     rows = (
-        packed.repartition(shards, "doc_id").sortWithinPartitions(mixed, "doc_id", "words")
-        .select("lang", "_label", F.pmod(mixed, F.lit(parts)).cast("int"), "words").rdd.map(lambda r: (r[0], r[1], r[2], bytes(r[3])))
+        packed.repartition(shards, "doc_id").join(labels_by_shard, "doc_id").coalesce(shards).sortWithinPartitions(mixed, "doc_id", "words")
+        .select("lang", F.col("_label").cast("int"), F.pmod(mixed, F.lit(parts)).cast("int"), "words").rdd.map(lambda r: (r[0], r[1], r[2], bytes(r[3])))
     )
     counts = rows.map(lambda row: (row[:2], 1)).reduceByKey(add, shards).collectAsMap()
     if len({label for _, label in counts}) < 2:
