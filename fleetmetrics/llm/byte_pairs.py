@@ -29,6 +29,9 @@ NO_MERGE = np.int32(2**31 - 1)
 SHORT = 96
 #: Ids that are decoded together, unless one document has more.
 DECODED_IDS = 1 << 20
+#: Bytes of encoded words that a worker remembers. Looking words up takes as much again, and a
+#: worker that decodes runs beside each one that encodes.
+REMEMBERED = 24 << 20
 #: Words that are split into units together.
 BLOCK = 256
 
@@ -180,7 +183,7 @@ class BytePairCodec(TokenTexts):
         self._last_ids[list(last)] = list(last.values())
         self._special = {t["content"]: t["id"] for t in special}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") if special else None
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words, REMEMBERED)
 
     def _units(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The units that the file splits each text into, and how many each has."""

@@ -25,14 +25,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """The id sequence of every distinct word met so far, up to ``MEMO_BYTES``.
+    """The id sequence of every distinct word met so far, up to ``most`` bytes.
 
     ``encode`` takes distinct words and returns their ids end to end and each one's length.
     A full memo is dropped and filled anew, so results never depend on it.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], most: int = MEMO_BYTES):
+        self._encode, self._most = encode, most
         self._clear()
 
     def _clear(self) -> None:
@@ -42,7 +42,7 @@ class WordMemo:
 
     def positions(self, distinct: pa.Array) -> np.ndarray:
         """Where each word stands in ``starts``; unknown words are encoded first."""
-        if self._known.nbytes + self.ids.nbytes + self.starts.nbytes > MEMO_BYTES:
+        if self._known.nbytes + self.ids.nbytes + self.starts.nbytes > self._most:
             self._clear()
         found = pc.index_in(distinct, value_set=self._known)
         missing = found.is_null()

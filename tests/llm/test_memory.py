@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fleetmetrics.llm import toxicity
+from fleetmetrics.llm import byte_pairs, toxicity
+from fleetmetrics.llm.vocabulary import tokenizer_file
 
 
 def test_texts_without_a_label_are_left_out_before_the_shuffle(spark):
@@ -29,3 +30,11 @@ def test_scores_do_not_depend_on_the_texts_beside_them(monkeypatch):
     assert np.allclose(logits(texts), alone, atol=1e-5)
     monkeypatch.setattr(toxicity, "SLID_WORDS", 8)
     assert np.allclose(logits(texts), alone, atol=1e-5)
+
+
+def test_an_encoder_forgets_words_beyond_its_bound(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 10_000)
+    codec = byte_pairs.BytePairCodec(tokenizer_file("word_bpe_49k.json"))
+    for n in range(20):
+        codec.encode(pa.array([" ".join(f"word{k}" for k in range(100 * n, 100 * n + 100))], pa.large_string()))
+    assert len(codec._memo.starts) < 1_000
