@@ -22,6 +22,10 @@ HOUR_MS = 3_600_000
 
 #: Snapshot rows that one task holds to find repeats among them, a few hundred bytes each.
 TASK_ROWS = 1 << 18
+#: Most partitions that snapshot rows are dealt to. Spark writes rows straight to so many (see
+#: ``spark.shuffle.sort.bypassMergeThreshold``); for more, a task first holds and sorts all rows
+#: of its input, which are millions where files compress well.
+MOST_PARTITIONS = 200
 
 # Columns that identify a row; rows equal in them are exact copies of each other.
 POOL_ROW_KEY = [*SCOPE, "hostgroup", "srv_host", "srv_port"]
@@ -79,10 +83,10 @@ def by_cycle(rows: DataFrame) -> DataFrame:
     shuffle of the facts. A hot instance still spreads over its many cycles.
 
     Rows are counted first, which reads no column of a whole Parquet table. Long histories get
-    a partition per ``TASK_ROWS``: snapshots compress so well that partitions of a usual size
-    in bytes, or a fixed number of them, would hold more rows than fit a task.
+    a partition per ``TASK_ROWS``, up to ``MOST_PARTITIONS``: snapshots compress so well that
+    partitions of a usual size in bytes would hold more rows than fit a task.
     """
-    partitions = -(-rows.count() // TASK_ROWS)
+    partitions = min(-(-rows.count() // TASK_ROWS), MOST_PARTITIONS)
     if partitions > rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(partitions, *SCOPE)
     return rows.repartition(*SCOPE)

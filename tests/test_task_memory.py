@@ -31,3 +31,15 @@ def test_digest_jobs_spread_a_longer_history_over_more_tasks(spark, scratch, mon
     for name in ("repl_hostgroups", "conn_pool", "scrape_log", "exporter_config"):
         spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
     assert getattr(digests, job)(spark, scratch).rdd.getNumPartitions() == 20
+
+
+@pytest.mark.parametrize("job", ["validated_digest_rows"])
+def test_digest_jobs_write_rows_straight_to_their_partitions(spark, scratch, monkeypatch, job):
+    """With more partitions, every task would hold all rows of its input to sort them."""
+    monkeypatch.setattr(cycles, "TASK_ROWS", 5)
+    columns = [F.lit("1").cast(f.dataType).alias(f.name) for f in schemas.TABLES["query_digests"] if f.name != "scrape_id"]
+    spark.range(2000).select(F.col("id").alias("scrape_id"), *columns).write.parquet(f"{scratch}/query_digests.parquet")
+    for name in ("repl_hostgroups", "conn_pool", "scrape_log", "exporter_config"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    rows = getattr(digests, job)(spark, scratch)
+    assert rows.count() == 2000 and rows.rdd.getNumPartitions() == 200
