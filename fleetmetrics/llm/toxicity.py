@@ -135,15 +135,16 @@ class Network:
         vectors = self._of_words(texts.parts)
         firsts = texts.bounds[::2]
         cuts = np.unique([*np.searchsorted(firsts, np.arange(0, len(texts.index), SLID_WORDS)), len(firsts)])
-        answers = [[vectors @ f for f in filters] for filters in self.filters]
-        out = []
-        for a, b in pairwise(cuts):
-            index = texts.index[firsts[a] : firsts[b] if b < len(firsts) else None]
-            # The last text's windows end with the array.
-            bounds = texts.bounds[2 * a : 2 * b - 1] - firsts[a]
-            pooled = [np.maximum.reduceat(_slid(steps, index), bounds)[::2] + bias for steps, bias in zip(answers, self.biases, strict=True)]
-            out.append(np.maximum(np.concatenate(pooled, axis=1), 0) @ self.out + self.bias)
-        return np.concatenate(out)
+        pooled = np.empty((len(firsts), len(self.out)), np.float32)
+        # The answers to all distinct words are what takes memory, so one width is worked on at a time.
+        for k, filters in enumerate(self.filters):
+            answers = [vectors @ f for f in filters]
+            for a, b in pairwise(cuts):
+                index = texts.index[firsts[a] : firsts[b] if b < len(firsts) else None]
+                # The last text's windows end with the array.
+                bounds = texts.bounds[2 * a : 2 * b - 1] - firsts[a]
+                pooled[a:b, k * FILTERS : (k + 1) * FILTERS] = np.maximum.reduceat(_slid(answers, index), bounds)[::2] + self.biases[k]
+        return np.concatenate([np.maximum(pooled[a:b], 0) @ self.out + self.bias for a, b in pairwise(cuts)])
 
     @property
     def parameters(self) -> list[np.ndarray]:
@@ -246,6 +247,30 @@ def _repeats(counts: dict[tuple[str, int], int]) -> dict[tuple[str, int], int]:
 Row = tuple[str, int, int, bytes]
 
 
+def _behind_labels(packed: DataFrame, known: DataFrame, shards: int, parts: int) -> DataFrame:
+    """Mixed documents in shards, each right behind a row with its label, and their part for calibration.
+
+    A join would do the same, but a task keeps its tables until it ends, one for each shuffle
+    partition that it reads.
+    """
+    mixed = F.xxhash64("doc_id", F.lit(3))
+    return (
+        packed.unionByName(known, allowMissingColumns=True).repartition(shards, "doc_id").coalesce(shards)
+        .sortWithinPartitions(mixed, "doc_id", F.col("_label").desc_nulls_last(), "words")
+        .select("doc_id", "lang", F.col("_label").cast("int"), F.pmod(mixed, F.lit(parts)).cast("int"), "words")
+    )
+
+
+def _with_labels(rows: Iterator[tuple[int, str | None, int | None, int, bytes | None]]) -> Iterator[Row]:
+    """Documents with the label that stands right before those of its id; others are left out."""
+    labelled, label = None, 0
+    for doc_id, lang, found, part, packed in rows:
+        if found is not None:
+            labelled, label = doc_id, found
+        elif doc_id is not None and doc_id == labelled:
+            yield lang, label, part, bytes(packed)
+
+
 def _groups(rows: Iterator[Row]) -> Iterator[list[Row]]:
     """Rows in turn, as many at once as have ``HELD_WORDS`` words together."""
     group, size = [], 0
@@ -339,14 +364,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
         return constant(share or 0.0)
     found = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).filter(~held_out(F.col("doc_id"), FOLDS, HELD_OUT))
     packed = _probably_labelled(found, known).mapInArrow(pack, "doc_id long, lang string, words binary")
-    mixed = F.xxhash64("doc_id", F.lit(3))
     # The only shuffle of the documents. Its rows stay on disk while this is referred to, so each
     # pass only reads them. Every task sends a network back: there are never more than shards.
-    labels_by_shard = known.repartition(shards, "doc_id").hint("shuffle_hash")
-    rows = (
-        packed.repartition(shards, "doc_id").join(labels_by_shard, "doc_id").coalesce(shards).sortWithinPartitions(mixed, "doc_id", "words")
-        .select("lang", F.col("_label").cast("int"), F.pmod(mixed, F.lit(parts)).cast("int"), "words").rdd.map(lambda r: (r[0], r[1], r[2], bytes(r[3])))
-    )
+    rows = _behind_labels(packed, known, shards, parts).rdd.mapPartitions(_with_labels)
     counts = rows.map(lambda row: (row[:2], 1)).reduceByKey(add, shards).collectAsMap()
     if len({label for _, label in counts}) < 2:
         return constant(share)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fleetmetrics.llm import byte_pairs, toxicity
+from fleetmetrics.llm import byte_pairs, toxicity, vocabulary
 from fleetmetrics.llm.vocabulary import tokenizer_file
 
 
@@ -16,6 +16,17 @@ def test_texts_without_a_label_are_left_out_before_the_shuffle(spark):
     assert len(kept) < 2_100
 
 
+def test_documents_meet_their_labels_without_the_tables_of_a_join(spark):
+    packed = spark.createDataFrame(
+        [(1, "en", b"a"), (1, "en", b"b"), (2, "", b"c"), (3, "de", b"d"), (None, "de", b"e")], "doc_id long, lang string, words binary"
+    )
+    known = spark.createDataFrame([(1, 1), (2, 0), (4, 1)], "doc_id long, _label int")
+    rows = toxicity._behind_labels(packed, known, shards=2, parts=1)
+    assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+    found = rows.rdd.mapPartitions(toxicity._with_labels).collect()
+    assert sorted(found) == [("", 0, 0, b"c"), ("en", 1, 0, b"a"), ("en", 1, 0, b"b")]
+
+
 def test_scores_do_not_depend_on_the_texts_beside_them(monkeypatch):
     texts = ["", "one", "some plain words", "", "word " * 50, "the last one"]
     network = toxicity.Network()
@@ -38,3 +49,11 @@ def test_an_encoder_forgets_words_beyond_its_bound(monkeypatch):
     for n in range(20):
         codec.encode(pa.array([" ".join(f"word{k}" for k in range(100 * n, 100 * n + 100))], pa.large_string()))
     assert len(codec._memo.starts) < 1_000
+
+
+def test_a_writer_of_token_files_forgets_words_beyond_its_bound(monkeypatch):
+    monkeypatch.setattr(vocabulary, "ENCODED_BYTES", 10_000)
+    encoder = vocabulary.WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    for n in range(20):
+        encoder.encode(pa.array([" ".join(f"word{k}" for k in range(100 * n, 100 * n + 100))], pa.large_string()))
+    assert len(encoder._memo.starts) < 1_000
