@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from fleetmetrics.llm import words
 
 MEMO_BYTES = 96 << 20
+#: Bytes of encoded words that a worker remembers. Looking words up takes as much again.
+ENCODED_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -84,7 +86,7 @@ class WordEncoder:
             s["type"] == "Split" and s["invert"] and s["behavior"] == "Removed" and r"[^\s" in s["pattern"].get("Regex", "")
             for s in splits
         )
-        self._memo = WordMemo(self._encode_words) if by_word else None
+        self._memo = WordMemo(self._encode_words, ENCODED_BYTES) if by_word else None
         if by_word:
             vocabulary = self._tokenizer.get_vocab()
             self._ends = np.zeros(max(vocabulary.values()) + 1, bool)

@@ -35,9 +35,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = BATCH_BYT
     """The same rows in batches of about ``size`` bytes of text, a longer text alone.
 
     What a task holds is then bounded by ``size`` or one document, however Spark batches rows.
+    What the work on a batch has freed goes back to the system before the next one.
     """
     for batch in batches:
-        yield from cut(batch, lengths(texts(batch.column(column))), size)
+        for some in cut(batch, lengths(texts(batch.column(column))), size):
+            yield some
+            pa.default_memory_pool().release_unused()
 
 
 def cut(batch: pa.RecordBatch, sizes: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
