@@ -19,6 +19,7 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -305,6 +306,22 @@ def _learn(
     yield key, [*changes, changes[0].any(axis=1).astype(np.float32), float(changes[-1].any())]
 
 
+def _learnt(stored: RDD, states: list[tuple[Network, list[np.ndarray]]], repeats: dict, passes: int, seed: int) -> RDD:
+    """What each shard of ``stored`` changes in each network, by the network's place.
+
+    Shards are listed once per network before any Python sees them: a task then needs one worker,
+    where joining the results of several steps would take a second one to add them up.
+    """
+    shards, context = stored.getNumPartitions(), stored.context
+    held = [context.broadcast(state) for state in states]  # a task loads only its own
+
+    def learn(number: int, rows: Iterator[tuple]) -> Iterator[tuple[int, list]]:
+        key = number // shards
+        return _learn(_with_labels(rows), key, held[key].value, repeats, passes, seed)
+
+    return context.union([stored] * len(states)).mapPartitionsWithIndex(learn)
+
+
 def _apply(state: tuple[Network, list[np.ndarray]], changes: list) -> None:
     """Add the mean change of the shards; a word's vector takes the mean of those that met it."""
     *changes, met, shards = changes
@@ -366,7 +383,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     packed = _probably_labelled(found, known).mapInArrow(pack, "doc_id long, lang string, words binary")
     # The only shuffle of the documents. Its rows stay on disk while this is referred to, so each
     # pass only reads them. Every task sends a network back: there are never more than shards.
-    rows = _behind_labels(packed, known, shards, parts).rdd.mapPartitions(_with_labels)
+    stored = _behind_labels(packed, known, shards, parts).rdd
+    rows = stored.mapPartitions(_with_labels)
     counts = rows.map(lambda row: (row[:2], 1)).reduceByKey(add, shards).collectAsMap()
     if len({label for _, label in counts}) < 2:
         return constant(share)
@@ -384,11 +402,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     # Several shards share what they learnt after each pass; a single one has nobody to ask.
     turns, passes = (passes, 1) if shards > 1 else (1, passes)
     for turn in range(turns):
-        learnt = [
-            rows.mapPartitions(partial(_learn, key=key, state=state, repeats=repeats, passes=passes, seed=turn))
-            for key, state in enumerate(states)
-        ]
-        changes = docs.sparkSession.sparkContext.union(learnt).reduceByKey(lambda a, b: [x + y for x, y in zip(a, b, strict=True)], len(states))
+        learnt = _learnt(stored, states, repeats, passes, turn)
+        changes = learnt.reduceByKey(lambda a, b: [x + y for x, y in zip(a, b, strict=True)], len(states))
         for key, change in changes.toLocalIterator():
             _apply(states[key], change)
     *others, model = [Model(network, shift, {}, CUT) for network, _ in states]

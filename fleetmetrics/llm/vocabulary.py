@@ -18,7 +18,9 @@ from fleetmetrics.llm import words
 
 MEMO_BYTES = 96 << 20
 #: Bytes of encoded words that a worker remembers. Looking words up takes as much again.
-ENCODED_BYTES = 32 << 20
+ENCODED_BYTES = 16 << 20
+#: Texts that the tokenizer gets at once. What it returns takes a hundred bytes and more a token.
+TEXTS_AT_ONCE = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -93,9 +95,11 @@ class WordEncoder:
             self._ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return np.fromiter((i for ids in encoded for i in ids), np.uint32, int(counts.sum())), counts
+        encoded = [np.zeros(0, np.uint32)]
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = self._tokenizer.encode_batch_fast(texts[start : start + TEXTS_AT_ONCE], add_special_tokens=False)
+            encoded += [np.array(e.ids, np.uint32) for e in some]
+        return np.concatenate(encoded), np.fromiter(map(len, encoded[1:]), np.int64, len(texts))
 
     def _encode_words(self, new: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode plain words in joined blocks, cut where units end; the others one by one."""

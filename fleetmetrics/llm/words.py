@@ -40,7 +40,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = BATCH_BYT
     for batch in batches:
         for some in cut(batch, lengths(texts(batch.column(column))), size):
             yield some
-            pa.default_memory_pool().release_unused()
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):  # numpy and tokenizers use the system's
+                pool.release_unused()
 
 
 def cut(batch: pa.RecordBatch, sizes: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:

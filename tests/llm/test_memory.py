@@ -27,6 +27,32 @@ def test_documents_meet_their_labels_without_the_tables_of_a_join(spark):
     assert sorted(found) == [("", 0, 0, b"c"), ("en", 1, 0, b"a"), ("en", 1, 0, b"b")]
 
 
+def test_a_task_that_fits_networks_needs_one_python_worker(spark):
+    stored = spark.range(4).rdd
+    learnt = toxicity._learnt(stored, [(toxicity.Network(), [])] * 3, {}, 1, 0)
+    assert learnt.getNumPartitions() == 3 * stored.getNumPartitions()
+    added = learnt.reduceByKey(lambda a, b: a, 3)
+    assert added.toDebugString().decode().count(" PythonRDD[") == 2  # before the shuffle and behind it
+
+
+def test_a_tokenizer_gets_few_texts_at_once(monkeypatch):
+    """What it returns takes far more memory than the ids."""
+    encoder = vocabulary.WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    whole, counts = encoder._each(["some plain words", "", "more"] * 10)
+    tokenizer, given = encoder._tokenizer, []
+
+    class Noting:
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(vocabulary, "TEXTS_AT_ONCE", 7)
+    encoder._tokenizer = Noting()
+    ids, again = encoder._each(["some plain words", "", "more"] * 10)
+    assert max(given) == 7 and sum(given) == 30
+    assert ids.tolist() == whole.tolist() and again.tolist() == counts.tolist()
+
+
 def test_scores_do_not_depend_on_the_texts_beside_them(monkeypatch):
     texts = ["", "one", "some plain words", "", "word " * 50, "the last one"]
     network = toxicity.Network()
