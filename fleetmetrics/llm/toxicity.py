@@ -283,6 +283,7 @@ def _groups(rows: Iterator[Row]) -> Iterator[list[Row]]:
             group, size = [], 0
     if group:
         yield group
+    words.give_back()
 
 
 def _batches(rows: Iterator[Row], repeats: dict[tuple[str, int], int], passes: int, seed: int) -> Iterator[tuple[Words, np.ndarray]]:

@@ -31,6 +31,12 @@ def texts(column: pa.Array) -> pa.LargeStringArray:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
+def give_back() -> None:
+    """Return freed memory to the system, so that it doesn't stay with a worker that has no task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):  # numpy and tokenizers use the system's
+        pool.release_unused()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, a longer text alone.
 
@@ -40,8 +46,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = BATCH_BYT
     for batch in batches:
         for some in cut(batch, lengths(texts(batch.column(column))), size):
             yield some
-            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):  # numpy and tokenizers use the system's
-                pool.release_unused()
+            give_back()
 
 
 def cut(batch: pa.RecordBatch, sizes: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
